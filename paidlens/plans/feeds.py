@@ -51,7 +51,7 @@ def _report(perf_report: DataFrame, report: str) -> DataFrame:
 
 
 def _spend_row(day, adgroup, adgroup_id, device, conversions, cost, engine, share):
-    return [
+    return [F.col("report"),
         F.col("file_name"), F.col("line_no"), day.alias("day"), F.col("account"),
         F.col("campaign"), adgroup.alias("adgroup"), digits_to_long("campaign_id").alias(
             "campaign_id"), adgroup_id.alias("adgroup_id"), device.alias("device"),
@@ -136,8 +136,11 @@ def google_combined_feed(perf_report: DataFrame, as_of: dt.date, days: int = 7)
     return dedupe_lines(both).select(*SPEND_COLUMNS)
 
 
-def spend_rows(perf_report: DataFrame) -> DataFrame:
-    """All three spend feeds from non-manager ("mcc") accounts, with provenance.
+def spend_rows(perf_report: DataFrame, exclude_managers: bool = True) -> DataFrame:
+    """All three spend feeds, with provenance and the report each line came from.
+
+    Rows of manager ("mcc") accounts are left out unless ``exclude_managers``
+    is false.
 
     Copies of a line are not removed here; the fact load removes them in
     the same shuffle that picks the latest pull.
@@ -145,6 +148,8 @@ def spend_rows(perf_report: DataFrame) -> DataFrame:
     rows = (google_adgroup_rows(perf_report)
             .unionByName(google_app_rows(perf_report))
             .unionByName(bing_adgroup_rows(perf_report)))
+    if not exclude_managers:
+        return rows
     return rows.where(account_name_rule("account", **SEARCH_ACCOUNTS))
 
 
