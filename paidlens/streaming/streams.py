@@ -1 +1,135 @@
-"""Streaming jobs."""
+"""Structured Streaming versions of the spend load and the touch parser.
+
+Export files land in a folder; a file stream picks up new files and each
+micro-batch is applied with ``foreachBatch`` as an idempotent restatement of
+a stored table. Progress lives in the stream's checkpoint folder, so a
+stopped job restarted on the same folders resumes where it stopped, and a
+replayed micro-batch or a file delivered twice changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from paidlens.analytics import engine_totals
+from paidlens.plans import attribution, facts, feeds
+from paidlens.sources.sinks import read_or_empty, replace_partitions, table_exists
+
+PERF_REPORT_SCHEMA = T.StructType(
+    [T.StructField("line_no", T.LongType()), T.StructField("pulled_at", T.TimestampNTZType()),
+     T.StructField("report", T.StringType())]
+    + [T.StructField(c, T.StringType()) for c in
+       ["day", "account", "campaign", "adgroup", "campaign_id", "adgroup_id", "device",
+        "impressions", "clicks", "avg_pos", "conversions", "cost", "currency",
+        "impression_share"]]
+    + [T.StructField("file_name", T.StringType())])
+
+TOUCH_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("touch_ts", T.TimestampNTZType()),
+    T.StructField("source", T.StringType()), T.StructField("medium", T.StringType()),
+    T.StructField("campaign", T.StringType()), T.StructField("content", T.StringType()),
+    T.StructField("first_paid_touch", T.DoubleType()),
+    T.StructField("even_weights", T.DoubleType()),
+    T.StructField("first_team_touch", T.DoubleType()),
+])
+
+
+def export_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 64) -> DataFrame:
+    """Raw export lines of files landing under ``landing`` (one folder per export file)."""
+    return (spark.readStream.schema(PERF_REPORT_SCHEMA)
+            .option("maxFilesPerTrigger", files_per_batch)
+            .option("basePath", landing)
+            .parquet(landing))
+
+
+def _run(query_writer, checkpoint: str) -> None:
+    query = (query_writer.option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def drain_spend_files(spark: SparkSession, landing: str, rates: DataFrame, fact_path: str,
+                      checkpoint: str, totals_path: str | None = None,
+                      files_per_batch: int = 64) -> None:
+    """Fold newly landed export files into the spend fact, batch by batch.
+
+    Each micro-batch is merged with ``facts.merge_spend_batch`` (latest pull
+    per key wins, rewriting only the days the batch touches). With
+    ``totals_path``, the daily engine totals of the touched days are
+    recomputed from the fact and replaced as well.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        staged = feeds.spend_rows(batch)
+        facts.merge_spend_batch(spark, fact_path, staged, rates)
+        if totals_path is not None and table_exists(spark, fact_path):
+            days = staged.select("day").distinct()
+            fact = facts.read_spend_fact(spark, fact_path).join(days, "day", "left_semi")
+            replace_partitions(engine_totals(fact), totals_path, ["day"])
+
+    _run(export_file_stream(spark, landing, files_per_batch).writeStream.foreachBatch(apply),
+         checkpoint)
+
+
+def report_staging_stream(spark: SparkSession, landing: str, rates: DataFrame, fact_path: str,
+                          checkpoint: str) -> DataFrame:
+    """Drain landed ad-group export files into the spend fact; returns the fact."""
+    drain_spend_files(spark, landing, rates, fact_path, checkpoint)
+    return read_or_empty(spark, fact_path, facts.SPEND_STORED_SCHEMA).select(
+        *facts.SPEND_FACT_COLUMNS)
+
+
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("engine", T.StringType()), T.StructField("impressions", T.LongType()),
+    T.StructField("clicks", T.LongType()), T.StructField("conversions", T.DecimalType(22, 2)),
+    T.StructField("cost_gbp", T.DecimalType(38, 12)), T.StructField("day", T.DateType())])
+
+
+def live_spend_stream(spark: SparkSession, landing: str, rates: DataFrame, fact_path: str,
+                      totals_path: str, checkpoint: str) -> DataFrame:
+    """Keep daily spend per engine current as export files stream in; returns the totals."""
+    drain_spend_files(spark, landing, rates, fact_path, checkpoint, totals_path)
+    return read_or_empty(spark, totals_path, TOTALS_SCHEMA).select(
+        "day", "engine", "impressions", "clicks", "conversions", "cost_gbp")
+
+
+TOUCH_BUCKETS = 64
+
+
+def touch_stream(spark: SparkSession, landing: str, files_per_batch: int = 4) -> DataFrame:
+    return (spark.readStream.schema(TOUCH_SCHEMA)
+            .option("maxFilesPerTrigger", files_per_batch)
+            .option("recursiveFileLookup", "true")
+            .parquet(landing))
+
+
+def touch_attribution_stream(spark: SparkSession, landing: str, store: str,
+                             checkpoint: str) -> DataFrame:
+    """Parse journey touches as they land; the stored table holds each distinct row once.
+
+    The store is bucketed by user (a hash partition column), so a batch only
+    compares its rows with the buckets it touches. Rows already stored, from
+    an earlier batch or a replay of this one, are not added again.
+    """
+    columns = attribution.TOUCH_COLUMNS
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        parsed = attribution.parse_touches(batch).withColumn(
+            "bucket", F.pmod(F.xxhash64("user_id"), F.lit(TOUCH_BUCKETS)))
+        if table_exists(spark, store):
+            buckets = parsed.select("bucket").distinct()
+            stored = spark.read.parquet(store).join(buckets, "bucket", "left_semi")
+            fresh = parsed.select(*columns, "bucket").subtract(
+                stored.select(*columns, "bucket"))
+        else:
+            fresh = parsed.select(*columns, "bucket")
+        fresh.write.mode("append").partitionBy("bucket").parquet(store)
+
+    _run(touch_stream(spark, landing).writeStream.foreachBatch(apply), checkpoint)
+    if not table_exists(spark, store):
+        return spark.createDataFrame([], attribution.parse_touches(
+            spark.createDataFrame([], TOUCH_SCHEMA)).schema)
+    return spark.read.parquet(store).select(*columns)
