@@ -377,3 +377,37 @@ def report_ingest_run(spark: SparkSession, tables_dir: str,
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def report_rejects_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every non-banner spend export line the feeds reject to a rejects folder."""
+    t = _tables(spark, tables_dir)
+    return _written(spark, feeds.rejected_lines(t.perf_report), "rejects-spend")
+
+
+# Predictions -----------------------------------------------------------------
+
+
+def ltv_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted 12-month LTV of paying users from sign-up attributes and first-visit engine."""
+    from paidlens.plans import models
+
+    t = _tables(spark, tables_dir)
+    return models.ltv_prediction(t.first_visits, t.user_profiles, t.user_ltv)
+
+
+def payment_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each signed-up user pays, learned from first-visit attributes."""
+    from paidlens.plans import models
+
+    t = _tables(spark, tables_dir)
+    return models.payment_propensity(t.first_visits, t.user_profiles)
+
+
+def spend_forecast(spark: SparkSession, tables_dir: str,
+                   as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Next week's daily cost per campaign from the spend fact."""
+    from paidlens.plans import models
+
+    t = _tables(spark, tables_dir)
+    return models.spend_forecast(facts.load_adgroup_performance(t.perf_report, t.fx_rates), as_of)

@@ -300,3 +300,29 @@ def app_elements(ad_elements: DataFrame) -> DataFrame:
 def element_dimension(ad_elements: DataFrame) -> DataFrame:
     """The joint Google and Bing element dimension, whole-row distinct."""
     return google_elements(ad_elements).unionByName(bing_elements(ad_elements))
+
+
+def rejected_lines(perf_report: DataFrame) -> DataFrame:
+    """Non-banner spend export lines the feeds reject or stage only in part, with a reason.
+
+    Banner lines (a day that is NULL or not a date) are not listed. Reasons,
+    first match: ``incomplete`` (a Bing line with a blank field),
+    ``bad_number`` (impressions or clicks not a whole number), ``inactive``
+    (no impressions), ``bad_id`` (an ID that is not all digits; staged with a
+    NULL ID). One row per export line.
+    """
+    from paidlens.functions.parsing import is_all_digits
+
+    lines = keep_dated_rows(perf_report.where(F.col("report").isin(
+        "google_adgroup", "google_app", "bing_adgroup")))
+    lines = lines.dropDuplicates(["file_name", "line_no"])
+    incomplete = (F.col("report") == "bing_adgroup") & F.greatest(
+        *[F.col(c).isNull() for c in BING_FIELDS])
+    whole = F.coalesce(is_all_digits("impressions") & is_all_digits("clicks"), F.lit(False))
+    inactive = F.col("impressions").try_cast("long") == 0
+    bad_id = F.greatest(*[F.coalesce(F.col(c).isNotNull() & ~is_all_digits(c), F.lit(False))
+                          for c in ("campaign_id", "adgroup_id")])
+    reason = (F.when(incomplete, "incomplete").when(~whole, "bad_number")
+              .when(inactive, "inactive").when(bad_id, "bad_id"))
+    return (lines.select("file_name", "line_no", "report", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
