@@ -23,20 +23,18 @@ def latest_pull_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     NULL key parts count as values. Identical copies of a line (same file and
     line number) give one row; every other line of the winning file is kept.
 
-    One shuffle: the rows are hash-partitioned on the key, and both the copy
-    removal (grouped by key + file + line) and the per-key window reuse that
-    partitioning. A hot campaign spreads over its days, ad groups and devices.
+    One shuffle on the key and one sort: within a key, rows are ordered
+    latest file first and by line, so the winning file has rank 1 and a copy
+    directly follows the line it repeats. A hot campaign spreads over its
+    days, ad groups and devices.
     """
-    clustered = df.repartition(*[F.col(k) for k in keys])
-    others = [c for c in df.columns if c not in keys + ["file_name", "line_no"]]
-    once = (clustered.groupBy(*keys, "file_name", "line_no")
-            .agg(*[F.first(c).alias(c) for c in others]))
-    version = F.struct(F.col("pulled_at"), F.col("file_name"))
-    latest = F.max(version).over(Window.partitionBy(*keys))
-    return (once.withColumn("_latest", latest)
-            .where(version == F.col("_latest"))
-            .drop("_latest")
-            .select(*df.columns))
+    order = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(
+        F.col("pulled_at").desc(), F.col("file_name").desc(), F.col("line_no"))
+    ranked = (df.withColumn("_version", F.dense_rank().over(order))
+              .withColumn("_previous_line", F.lag("line_no").over(order)))
+    first_copy = (F.col("_previous_line").isNull()
+                  | (F.col("_previous_line") != F.col("line_no")))
+    return ranked.where((F.col("_version") == 1) & first_copy).select(*df.columns)
 
 
 def latest_pull_per_day(df: DataFrame, day: str = "day") -> DataFrame:
