@@ -24,17 +24,21 @@ def latest_pull_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     line number) give one row; every other line of the winning file is kept.
 
     One shuffle on the key and one sort: within a key, rows are ordered
-    latest file first and by line, so the winning file has rank 1 and a copy
-    directly follows the line it repeats. A hot campaign spreads over its
+    latest file first and by line, so a copy directly follows the line it
+    repeats; the latest version is a maximum over the same partition. A hot campaign spreads over its
     days, ad groups and devices.
     """
-    order = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(
-        F.col("pulled_at").desc(), F.col("file_name").desc(), F.col("line_no"))
-    ranked = (df.withColumn("_version", F.dense_rank().over(order))
-              .withColumn("_previous_line", F.lag("line_no").over(order)))
+    key = Window.partitionBy(*[F.col(k) for k in keys])
+    order = key.orderBy(F.col("pulled_at").desc(), F.col("file_name").desc(),
+                        F.col("line_no"))
+    version = F.struct(F.col("pulled_at"), F.col("file_name"))
+    ranked = (df.withColumn("_previous_line", F.lag("line_no").over(order))
+              .withColumn("_previous_file", F.lag("file_name").over(order))
+              .withColumn("_latest", F.max(version).over(key)))
     first_copy = (F.col("_previous_line").isNull()
-                  | (F.col("_previous_line") != F.col("line_no")))
-    return ranked.where((F.col("_version") == 1) & first_copy).select(*df.columns)
+                  | (F.col("_previous_line") != F.col("line_no"))
+                  | (F.col("_previous_file") != F.col("file_name")))
+    return ranked.where((version == F.col("_latest")) & first_copy).select(*df.columns)
 
 
 def latest_pull_per_day(df: DataFrame, day: str = "day") -> DataFrame:
