@@ -137,17 +137,38 @@ def google_combined_feed(perf_report: DataFrame, as_of: dt.date, days: int = 7)
 
 
 def spend_rows(perf_report: DataFrame, exclude_managers: bool = True) -> DataFrame:
-    """All three spend feeds, with provenance and the report each line came from.
+    """All three spend feeds in one pass over the export table, with provenance.
 
-    Rows of manager ("mcc") accounts are left out unless ``exclude_managers``
-    is false.
+    The same line rules as the three feeds, chosen per line by its report, so
+    the table is scanned once rather than once per report. Rows of manager
+    ("mcc") accounts are left out unless ``exclude_managers`` is false.
 
     Copies of a line are not removed here; the fact load removes them in
     the same shuffle that picks the latest pull.
     """
-    rows = (google_adgroup_rows(perf_report)
-            .unionByName(google_app_rows(perf_report))
-            .unionByName(bing_adgroup_rows(perf_report)))
+    report = F.col("report")
+    bing = report == "bing_adgroup"
+    app = report == "google_app"
+    complete = F.lit(True)
+    for c in BING_FIELDS:
+        complete = complete & F.col(c).isNotNull()
+    kept = (report.isin("google_adgroup", "google_app") & parse_day("day").isNotNull()) | (
+        bing & complete & (F.col("day") != "Day"))
+    lines = perf_report.where(report.isin("google_adgroup", "google_app", "bing_adgroup")
+                              & kept)
+    rows = lines.select(*_spend_row(
+        parse_day("day"),
+        F.when(app, F.lit("")).otherwise(F.col("adgroup")),
+        F.when(app, F.lit(0).cast("long")).otherwise(digits_to_long("adgroup_id")),
+        F.when(bing, standardize_device("device")).otherwise(F.col("device")),
+        F.when(bing, truncated_decimal("conversions", 12, 2))
+        .otherwise(to_decimal("conversions", 12, 2)),
+        F.when(bing, units("cost")).otherwise(micros_to_units("cost")),
+        "google",
+        F.when(bing, to_decimal("impression_share", 5, 4))
+        .otherwise(F.lit(None).cast("decimal(5,4)"))))
+    rows = rows.withColumn("engine", F.when(bing, "bing").otherwise("google"))
+    rows = rows.where(F.col("impressions") > 0)
     if not exclude_managers:
         return rows
     return rows.where(account_name_rule("account", **SEARCH_ACCOUNTS))

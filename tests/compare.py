@@ -53,5 +53,7 @@ def assert_same_rows(df, sql: str, folder: str) -> None:
     actual = [tuple(r) for r in df.collect()]
     got, want = canonical(actual), canonical(expected)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    missing = [r for r in want if r not in set(got)]
-    assert got == want, f"{len(missing)} rows differ, e.g. {missing[:3]}"
+    if got != want:
+        have = set(got)
+        missing = [r for r in want if r not in have]
+        raise AssertionError(f"{len(missing)} rows differ, e.g. {missing[:3]}")
