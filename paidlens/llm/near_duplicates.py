@@ -14,7 +14,7 @@ group has such texts or a pass finds no more links.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from paidlens.llm.rows import broadcast_if_few
 from paidlens.llm.words import TextBlock, mix, text_blocks
 from paidlens.session import checkpoint_root
 
@@ -44,6 +45,10 @@ R, LOG_C, B = draws()
 SALTS = mix(np.arange(1, BANDS * BAND_SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def short_hash(words: np.ndarray) -> np.ndarray:
+    return words >> np.uint64(20)
+
+
 def common_words(texts: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words in over 5 % of the documents, sorted, and their weights.
 
@@ -52,18 +57,19 @@ def common_words(texts: DataFrame, text: str = "text") -> tuple[np.ndarray, np.n
     has different words on average, whatever the size of the corpus.
     """
 
-    def count(batches):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            lists = [np.zeros(0, np.uint64)]
             for block in text_blocks(batch.column(0), lower=True):
-                pairs = np.unique(np.stack([block.hashes(), block.row.astype(np.uint64)]), axis=1)[0] \
-                    if len(block.row) else np.zeros(0, np.uint64)
-                word, n = np.unique(pairs, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+                document = np.cumsum(np.r_[0, np.diff(block.row) > 0]).astype(np.uint64)[:len(block.row)]
+                lists.append(np.unique(short_hash(block.hashes()) << np.uint64(20) | document) >> np.uint64(20))
+            word, n = np.unique(np.concatenate(lists), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.astype(np.int64)), pa.array(n)], ["word", "n"])
 
     total = texts.count()
     found = (texts.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
              .where(F.col("n") > COMMON_SHARE * total).toPandas())
-    word = found["word"].to_numpy(np.int64).view(np.uint64)
+    word = found["word"].to_numpy(np.uint64)
     order = np.argsort(word)
     weight = 1 + np.minimum(3, np.log(max(total, 1) / found["n"].to_numpy(float))) / 3
     return word[order], weight[order].astype(np.float32)
@@ -78,8 +84,9 @@ def shingles(block: TextBlock, common: tuple[np.ndarray, np.ndarray]) -> tuple[n
     if not n:
         return np.zeros(0, np.int64), words, np.zeros(0, np.float32)
     known, weights = common
-    at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-    weight = np.where(known[at] == words, weights[at], np.float32(2)) if len(known) else np.full(n, 2, np.float32)
+    short = short_hash(words)
+    at = np.minimum(np.searchsorted(known, short), max(len(known) - 1, 0))
+    weight = np.where(known[at] == short, weights[at], np.float32(2)) if len(known) else np.full(n, 2, np.float32)
     size = np.bincount(block.row, minlength=block.rows)
     stop = np.cumsum(size)
     first = (stop - size)[block.row]
@@ -115,7 +122,11 @@ def samples(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray) -> np.ndar
 
 
 def band_keys(text: str, common: tuple[np.ndarray, np.ndarray]) -> Column:
-    """An array of one key per band; null for a text without words."""
+    """Keys of the groups that each text belongs to; null for a text without words.
+
+    There is one for each band, and one for each band with the next: those groups are small and
+    nearly pure, so they link what is alike inside a band's group of many different texts.
+    """
 
     @arrow_udf("array<bigint>")
     def keys(texts: pa.Array) -> pa.Array:
@@ -128,6 +139,7 @@ def band_keys(text: str, common: tuple[np.ndarray, np.ndarray]) -> Column:
                 bands = np.zeros((BANDS, found.shape[1]), np.uint64) + np.arange(BANDS, dtype=np.uint64)[:, None]
                 for k in range(BAND_SAMPLES):
                     bands = mix(bands * np.uint64(31) + found[k::BAND_SAMPLES])
+                bands = np.vstack([bands, mix(bands + np.roll(mix(bands), -1, axis=0))])
                 for at, key in zip(np.unique(row), bands.view(np.int64).T.tolist()):
                     out[at] = key
             lists += out
@@ -186,31 +198,32 @@ def near_duplicate_classes(docs: DataFrame, *, id_column: str = "doc_id", text:
     weighted Jaccard similarity of ``threshold`` or more. ``n_links`` counts the verified links of
     the row's text to different texts. ``kept`` marks the document that gives the class its id.
     Null, empty and blank texts have no shingles; each kind of them is a class only with its equals.
+    Texts are known by a 64-bit hash, so among n different ones n * n / 2**65 are mistaken for another.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    node = F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+    checkpoint_root(docs.sparkSession)
+    node = F.xxhash64(text)
     texts = docs.select(node.alias("node"), F.col(text).alias("text"))
     common = common_words(texts)
     # copies have the same keys: one row of them is enough, and no text is shuffled for it
-    groups = (texts.select("node", F.explode(band_keys("text", common)).alias("band")).distinct().checkpoint())
-
+    groups = texts.select("node", F.explode(band_keys("text", common)).alias("band")).distinct().checkpoint()
     shared = groups.groupBy("band").count().where("count > 1").select("band")
-    candidates = groups.join(shared, "band", "left_semi").select("node").distinct()
-    pool = texts.dropDuplicates(["node"]).join(candidates, "node", "left_semi").checkpoint()
+    groups = groups.join(shared, "band", "left_semi").checkpoint()
+    candidates = groups.select("node").distinct().checkpoint()
+    pool = texts.join(broadcast_if_few(candidates), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
 
-    links, seen = None, None
-    open_groups = groups
+    links = seen = None
     while True:
-        first = open_groups.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-        pairs = open_groups.join(first, "band").where("node != first").select("node", "first").distinct()
+        first = groups.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
+        pairs = groups.join(first, "band").where("node != first").select("node", "first").distinct()
         if seen is not None:
             pairs = pairs.join(seen, ["node", "first"], "left_anti")
         pairs = pairs.checkpoint()
         if pairs.isEmpty():
             break
-        others = pool.select(F.col("node").alias("first"), F.col("text").alias("other"))
-        found = (pairs.join(pool, "node").join(others, "first")
+        needed = pairs.select(F.explode(F.array("node", "first")).alias("node")).distinct().checkpoint()
+        wanted = pool.join(broadcast_if_few(needed), "node", "left_semi")
+        others = wanted.select(F.col("node").alias("first"), F.col("text").alias("other"))
+        found = (pairs.join(wanted, "node").join(others, "first")
                  .where(similarity("text", "other", common) >= threshold)
                  .select(F.col("node").alias("a"), F.col("first").alias("b")).checkpoint())
         seen = pairs if seen is None else seen.union(pairs)
@@ -218,11 +231,12 @@ def near_duplicate_classes(docs: DataFrame, *, id_column: str = "doc_id", text:
             break
         links = found if links is None else links.union(found)
         roots = components(links)
-        placed = open_groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        # who is apart from the first of the group stays for another pass
+        # who is apart from the first of a group stays in it for another pass
+        placed = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         of_first = placed.groupBy("band").agg(F.min_by("root", "node").alias("of_first"))
-        open_groups = placed.join(of_first, "band").where("root != of_first").select("node", "band").checkpoint()
-    keyed = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("row_text"), node.alias("node"))
+        groups = placed.join(of_first, "band").where("root != of_first").select("node", "band").checkpoint()
+
+    keyed = docs.select(F.col(id_column).alias("id"), node.alias("node"))
     if links is None:
         keyed = keyed.withColumns({"root": F.col("node"), "n_links": F.lit(0).cast("long")})
     else:
@@ -231,5 +245,5 @@ def near_duplicate_classes(docs: DataFrame, *, id_column: str = "doc_id", text:
                  .withColumns({"root": F.coalesce("root", "node"), "n_links": F.coalesce("n_links", F.lit(0).cast("long"))}))
     leads = keyed.groupBy("root").agg(F.min("id").alias("class_id"))
     return (keyed.join(leads, "root")
-            .select(F.col("id").alias(id_column), "row_text", "class_id", "n_links",
+            .select(F.col("id").alias(id_column), F.col("node").alias("row_text"), "class_id", "n_links",
                     F.coalesce(F.col("id") == F.col("class_id"), F.col("class_id").isNull()).alias("kept")))

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-def with_row_key(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Hints at a broadcast if a stored table of one or two numbers a row has few rows."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
+def with_row_key(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds ``row_text``, a hash of the text; with the id it tells rows apart even if ids repeat."""
     return docs.withColumn("row_text", F.xxhash64(text))
 
@@ -21,8 +26,6 @@ def drop_rows(docs: DataFrame, rejected: DataFrame, id_column: str = "doc_id",
     The rejected keys are counted first: few are broadcast, many are joined by a shuffle.
     """
     keys = rejected.select(F.col(id_column).alias("rejected_id"), F.col("row_text").alias("rejected_text"))
-    keys = keys.distinct().checkpoint()
-    if keys.count() <= BROADCAST_ROWS:
-        keys = F.broadcast(keys)
+    keys = broadcast_if_few(keys.distinct().checkpoint())
     return docs.join(keys, F.col(id_column).eqNullSafe(F.col("rejected_id"))
                      & (F.xxhash64(text) == F.col("rejected_text")), "left_anti")
