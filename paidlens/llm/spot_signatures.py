@@ -31,7 +31,7 @@ def spot_signatures(text: str | Column) -> Column:
     """
     text = F.coalesce(text if isinstance(text, Column) else F.col(text), F.lit(""))
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    marked = F.regexp_replace(words, f"(?<= )(?:(?:{'|'.join(ANCHORS)}) )+", MARK)
+    marked = F.regexp_replace(words, f"(?<= )(?:{'|'.join(ANCHORS)}) ", MARK)
     chain = f"(?=([^ ]+(?: [^ ]+){{0,{CHAIN_WORDS - 1}}}))"
     spots = F.regexp_extract_all(marked, F.lit(MARK + chain), F.lit(1))
     every = F.regexp_extract_all(words, F.lit("(?<= )" + chain), F.lit(1))
