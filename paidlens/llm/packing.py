@@ -22,7 +22,8 @@ from pyspark.sql.functions import arrow_udf
 
 from paidlens.session import checkpoint_root
 
-WORDS_KEPT = 300_000
+WORDS_KEPT = 600_000
+PUNCTUATION = ".,;:!?#$%&*|"
 PIECES_TYPE = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>"
 
 
@@ -30,8 +31,9 @@ PIECES_TYPE = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32
 def word_encoder(path: str):
     """A function from texts to their token ids as little-endian 32-bit numbers.
 
-    For tokenizers that drop white space: blanks and line feeds separate words that are encoded
-    on their own, so words already seen in this process need no second encoding.
+    For tokenizers that drop white space and case, and part letters from punctuation: blanks and
+    line feeds separate words, and a word of letters is encoded in lower case and apart from the
+    punctuation behind it. What this process has encoded before needs no second encoding.
     """
     from tokenizers import Tokenizer
 
@@ -39,13 +41,22 @@ def word_encoder(path: str):
     tokenizer = Tokenizer.from_file(path)
     known: dict[str, bytes] = {}
 
+    def parts(word: str) -> tuple[str, str]:
+        letters = word.rstrip(PUNCTUATION)
+        if not letters.isalpha():
+            return word, ""
+        return letters.lower() if letters.isascii() else letters, word[len(letters):]
+
     def encode(text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         if len(known) > WORDS_KEPT:
             known.clear()
-        new = list(set(words).difference(known))
-        for word, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(coded.ids, "<u4").tobytes()
+        split = {word: parts(word) for word in set(words).difference(known)}
+        new = list({part for pair in split.values() for part in pair}.difference(known))
+        for part, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[part] = np.array(coded.ids, "<u4").tobytes()
+        for word, (letters, rest) in split.items():
+            known[word] = known[letters] + known[rest] if rest else known[letters]
         return b"".join(map(known.__getitem__, words))
 
     return encode
