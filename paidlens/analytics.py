@@ -132,7 +132,7 @@ def cost_anomaly_flags(spark: SparkSession, tables_dir: str, history: int = 28,
     from the previous ``history`` calendar days (missing days count as 0).
 
     Only days with a full history inside the fact's span are scored. The
-    trailing sums are a range window over each campaign's daily totals.
+    trailing mean and variance are a range window over each campaign's daily totals.
     """
     daily = daily_campaign_cost(_fact(_t(spark, tables_dir)))
     first_day = daily.agg(F.min("day")).first()[0]
@@ -142,18 +142,19 @@ def cost_anomaly_flags(spark: SparkSession, tables_dir: str, history: int = 28,
     c = F.col("cost_gbp").cast("double")
     past = (Window.partitionBy("engine", "campaign_id").orderBy(F.unix_date("day"))
             .rangeBetween(-history, -1))
-    s = F.coalesce(F.sum(c).over(past), F.lit(0.0))
-    ss = F.coalesce(F.sum(c * c).over(past), F.lit(0.0))
-    n = float(history)
-    scored = daily.select("engine", "campaign_id", "day", "cost_gbp", s.alias("_s"),
-                          ss.alias("_ss")).where(
+    # days without spend are not rows: they add their part to the spread of the others
+    scored = daily.select("engine", "campaign_id", "day", "cost_gbp",
+                          F.count(c).over(past).alias("_days"),
+                          F.coalesce(F.avg(c).over(past), F.lit(0.0)).alias("_mean"),
+                          F.coalesce(F.var_pop(c).over(past), F.lit(0.0)).alias("_var")).where(
         F.col("day") >= F.lit(first_day + dt.timedelta(days=history)))
-    mean = F.col("_s") / n
-    sd = F.sqrt(F.greatest((F.col("_ss") - F.col("_s") * F.col("_s") / n) / (n - 1), F.lit(0.0)))
+    days, n = F.col("_days"), float(history)
+    mean = F.col("_mean") * days / n
+    sd = F.sqrt((F.col("_var") * days + F.col("_mean") * F.col("_mean") * days * (n - days) / n) / (n - 1))
     out = scored.select("engine", "campaign_id", "day", "cost_gbp", mean.alias("mean"),
                         sd.alias("sd"))
     out = out.withColumn("z", (F.col("cost_gbp").cast("double") - F.col("mean")) / F.col("sd"))
-    return out.where((F.col("sd") > 1e-9) & (F.abs(F.col("z")) > threshold))
+    return out.where((F.col("sd") > 0) & (F.abs(F.col("z")) > threshold))
 
 
 def approx_daily_cost_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -372,6 +373,27 @@ def geo_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("cost_gbp").cast("decimal(38,12)").alias("cost_gbp"))
 
 
+def geo_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's share of a campaign's monthly spend, from each month's latest pull."""
+    t = _t(spark, tables_dir)
+    geo = facts.load_geo_performance(t.geo_report, t.geo_codes, t.fx_rates)
+    latest = geo.groupBy("month").agg(F.max("report_date").alias("report_date"))
+    rows = geo.join(latest, ["month", "report_date"]).groupBy("month", "campaign_id", "code2").agg(
+        F.sum("clicks").alias("clicks"), F.sum("cost_gbp").cast("decimal(38,12)").alias("cost_gbp"))
+    campaign = Window.partitionBy("month", "campaign_id")
+    return rows.withColumn("share", _ratio(F.col("cost_gbp"), F.sum("cost_gbp").over(campaign)))
+
+
+def avg_position_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly impression-weighted average page position per campaign."""
+    shown = F.when(F.col("avg_pos").isNotNull(), F.col("impressions"))
+    weeks = _fact(_t(spark, tables_dir)).groupBy(week_start("day").alias("week"), "engine", "campaign_id").agg(
+        F.sum(F.col("impressions") * F.col("avg_pos")).cast("decimal(38,1)").alias("wpos"),
+        F.sum(shown).alias("_shown"))
+    return weeks.where(F.col("_shown") > 0).select(
+        "week", "engine", "campaign_id", "wpos", _ratio(F.col("wpos"), F.col("_shown")).alias("avg_position"))
+
+
 # Element, touch and user audits -----------------------------------------------
 
 
@@ -412,10 +434,10 @@ def weight_sum_check(spark: SparkSession, tables_dir: str, tolerance: float = 1e
 
 
 def approx_distinct_users_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct users per campaign tag (HyperLogLog++, 1% error)."""
+    """Approximate distinct users per campaign tag, from sketches that are exact for small counts."""
     touches = _t(spark, tables_dir).journey_touches
     return touches.groupBy("campaign").agg(
-        F.approx_count_distinct("user_id", rsd=0.01).alias("users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(14))).alias("users"))
 
 
 def ltv_model_compare(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ state is left to ``paidlens.sources.sinks``.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,22 +25,16 @@ def latest_pull_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     NULL key parts count as values. Identical copies of a line (same file and
     line number) give one row; every other line of the winning file is kept.
 
-    One shuffle on the key and one sort: within a key, rows are ordered
-    latest file first and by line, so a copy directly follows the line it
-    repeats; the latest version is a maximum over the same partition. A hot campaign spreads over its
-    days, ad groups and devices.
+    The latest version of each key is a partial aggregate that is joined back, and copies
+    are dropped by file and line. So no task needs all lines of a key: an app campaign has
+    no ad groups, and all its lines of a day and device share one key.
     """
-    key = Window.partitionBy(*[F.col(k) for k in keys])
-    order = key.orderBy(F.col("pulled_at").desc(), F.col("file_name").desc(),
-                        F.col("line_no"))
+    latest = df.groupBy(*keys).agg(F.max(F.struct("pulled_at", "file_name")).alias("_latest"))
+    latest = latest.select(*[F.col(k).alias(f"_key_{k}") for k in keys], "_latest")
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
     version = F.struct(F.col("pulled_at"), F.col("file_name"))
-    ranked = (df.withColumn("_previous_line", F.lag("line_no").over(order))
-              .withColumn("_previous_file", F.lag("file_name").over(order))
-              .withColumn("_latest", F.max(version).over(key)))
-    first_copy = (F.col("_previous_line").isNull()
-                  | (F.col("_previous_line") != F.col("line_no"))
-                  | (F.col("_previous_file") != F.col("file_name")))
-    return ranked.where((version == F.col("_latest")) & first_copy).select(*df.columns)
+    return (df.join(latest, same_key).where(version == F.col("_latest"))
+            .select(*df.columns).dropDuplicates(["file_name", "line_no"]))
 
 
 def latest_pull_per_day(df: DataFrame, day: str = "day") -> DataFrame:

@@ -141,7 +141,10 @@ def spend_forecast(fact: DataFrame, as_of: dt.date, horizon: int = 7,
     campaigns = daily.select("engine", "campaign_id").distinct()
     days = campaigns.select("engine", "campaign_id", F.explode(horizon_days).alias("day"))
     days = days.withColumn("weekday", F.dayofweek("day"))
-    out = days.join(by_weekday, ["engine", "campaign_id", "weekday"], "left")
+    by_weekday = by_weekday.withColumnsRenamed({"engine": "_engine", "campaign_id": "_campaign", "weekday": "_weekday"})
+    # some spend has no campaign ID, and is forecast together
+    out = days.join(by_weekday, F.col("campaign_id").eqNullSafe(F.col("_campaign"))
+                    & F.col("engine").eqNullSafe(F.col("_engine")) & (F.col("weekday") == F.col("_weekday")), "left")
     return out.select("engine", "campaign_id", "day",
                       F.round(F.coalesce("forecast_cost", F.lit(0.0)), 6)
                       .alias("forecast_cost"))
