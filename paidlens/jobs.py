@@ -21,6 +21,8 @@ from paidlens.sources.tables import Tables
 DEFAULT_RUN_DATE = dt.date(2025, 1, 1)
 DEFAULT_BACKFILL_START = dt.date(2024, 9, 11)
 NAME_REPAIR_SINCE = dt.date(2018, 3, 1)
+#: No online payment is older, so a history from this day on is complete.
+FIRST_PAYMENT_DAY = dt.date(1970, 1, 1)
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -267,29 +269,33 @@ def daily_run_backfill(spark: SparkSession, tables_dir: str,
 
 
 def refresh_ltv(spark: SparkSession, tables_dir: str,
-                as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+                as_of: dt.date = DEFAULT_RUN_DATE, stored_path: str | None = None) -> DataFrame:
     """Overwrite LTV columns of stored journey rows paid in the last 60 days.
 
-    The stored table is the backfilled journey attribution up to the run date;
-    its LTV columns are refreshed from the current model rows.
+    ``stored_path`` is a table of journey attribution; without it, the attribution of all
+    payments before the run date is stored first. The result is a new table.
     """
     from paidlens.operators.restatement import refresh_ltv as refreshed
 
     t = _tables(spark, tables_dir)
-    stored = _written(spark, backfill_journey(t, DEFAULT_BACKFILL_START, as_of),
-                      "attribution-v2")
+    stored = spark.read.parquet(stored_path) if stored_path else _written(
+        spark, backfill_journey(t, FIRST_PAYMENT_DAY, as_of), "attribution-v2")
     return _written(spark, refreshed(stored, t.user_ltv, as_of), "attribution-v2-refreshed")
 
 
 def backfill_names(spark: SparkSession, tables_dir: str,
                    as_of: dt.date = DEFAULT_RUN_DATE,
-                   since: dt.date = NAME_REPAIR_SINCE) -> DataFrame:
-    """Retry name lookups on stored first-visit rows with a campaign ID but no account name."""
+                   since: dt.date = NAME_REPAIR_SINCE, stored_path: str | None = None) -> DataFrame:
+    """Retry name lookups on stored first-visit rows with a campaign ID but no account name.
+
+    ``stored_path`` is a table of first-visit attribution; without it, the attribution of all
+    payments before the run date is stored first. The result is a new table.
+    """
     from paidlens.operators.restatement import backfill_names as repaired
 
     t = _tables(spark, tables_dir)
-    stored = _written(spark, first_visit_attribution(t, as_of, dt.date(2024, 9, 1)),
-                      "attribution-v1")
+    stored = spark.read.parquet(stored_path) if stored_path else _written(
+        spark, first_visit_attribution(t, as_of, FIRST_PAYMENT_DAY), "attribution-v1")
     return _written(spark, repaired(stored, feeds.element_dimension(t.ad_elements), since),
                     "attribution-v1-repaired")
 
@@ -298,8 +304,8 @@ def first_visit_daily_run(spark: SparkSession, tables_dir: str,
                           as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The first-visit chain for one run date; returns the stored ten-day summary.
 
-    Spend load, first-visit attribution (replacing its window), name repair,
-    summary (replacing days from T-9) and the LTV report (replaced whole).
+    Spend load, first-visit attribution of all payments so far, name repair, ten-day
+    summary, and the LTV report on the users who paid in its 44 days.
     """
     from paidlens.operators.restatement import backfill_names as repaired
     from paidlens.plans.runs import store_first_visit_run
@@ -310,10 +316,12 @@ def first_visit_daily_run(spark: SparkSession, tables_dir: str,
     fact = facts.read_spend_fact(spark, fact_path)
     elements = feeds.element_dimension(t.ad_elements)
     v1_path = fresh_folder(spark, "attribution-v1")
-    stored = store_first_visit_run(spark, v1_path, first_visit_attribution(t, as_of), as_of)
+    history = first_visit_attribution(t, as_of, FIRST_PAYMENT_DAY)
+    stored = store_first_visit_run(spark, v1_path, history, as_of)
     repaired_rows = _written(spark, repaired(stored, elements, NAME_REPAIR_SINCE),
                              "attribution-v1-repaired")
-    _written(spark, reports.ltv_report(fact, repaired_rows, t.user_ltv, as_of), "report-ltv")
+    recent = repaired_rows.where(attribution.v1_window(as_of, days=44))
+    _written(spark, reports.ltv_report(fact, recent, t.user_ltv, as_of), "report-ltv")
     summary = reports.summary_v1(fact, repaired_rows, as_of)
     return _written(spark, summary, "summary-v1", ["day"])
 
@@ -322,8 +330,8 @@ def journey_daily_run(spark: SparkSession, tables_dir: str,
                       as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The journey chain for one run date; returns the stored sixty-day summary.
 
-    Quality, slot and spend loads; journey attribution replacing its window
-    in a table backfilled up to the day before; LTV refresh; summary.
+    Quality, slot and spend loads; journey attribution of all payments so far;
+    LTV refresh; summary.
     """
     from paidlens.operators.restatement import refresh_ltv as refreshed
     from paidlens.plans.runs import store_journey_run
@@ -336,13 +344,9 @@ def journey_daily_run(spark: SparkSession, tables_dir: str,
     slots = _written(spark, facts.load_slot_performance(t.slot_report, t.fx_rates),
                      "fact-slot-performance", ["day"])
     v2_path = fresh_folder(spark, "attribution-v2")
-    yesterday = as_of - dt.timedelta(days=1)
-    store_journey_run(spark, v2_path, backfill_journey(t, DEFAULT_BACKFILL_START, yesterday),
-                      attribution.midnight(DEFAULT_BACKFILL_START - dt.timedelta(days=10)),
-                      attribution.midnight(yesterday))
     after, before = attribution.v2_window(as_of)
-    stored = store_journey_run(spark, v2_path, journey_attribution(t, after, before),
-                               after, before)
+    history = backfill_journey(t, FIRST_PAYMENT_DAY, as_of)
+    stored = store_journey_run(spark, v2_path, history, after, before)
     current = _written(spark, refreshed(stored, t.user_ltv, as_of), "attribution-v2-current")
     summary = reports.summary_v2(fact, current, quality, slots, as_of)
     return _written(spark, summary, "summary-v2", ["day"])

@@ -51,7 +51,8 @@ def replace_payment_window(spark: SparkSession, path: str, rows: DataFrame, colu
                            in_window: Column, window_days: list[dt.date]) -> None:
     """Replace the rows of a payment window in the table stored at ``path``.
 
-    ``rows`` must all lie inside the window. Stored rows of the window's day
+    ``rows`` must all lie inside the window, unless the table is new: then they may hold
+    its whole history. Stored rows of the window's day
     partitions that fall outside the window are kept.
     """
     from paidlens.sources.sinks import table_exists
