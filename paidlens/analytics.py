@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paidlens import jobs
-from paidlens.functions.classify import device_bucket, event_day, platform_bucket, week_start
+from paidlens.functions.classify import device_bucket, engine_from_visit, event_day, platform_bucket, week_start
 from paidlens.functions.parsing import digits_to_long
+from paidlens.operators.filters import filter_paid_search
 from paidlens.operators.restatement import ltv_model_rows
 from paidlens.plans import attribution, facts, feeds
 from paidlens.sources.tables import Tables
@@ -384,6 +385,34 @@ def geo_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.withColumn("share", _ratio(F.col("cost_gbp"), F.sum("cost_gbp").over(campaign)))
 
 
+def country_acquisition_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a new paying Google user costs in each country and month.
+
+    Spend comes from each month's latest month-to-date pull, users from the month of their first
+    payment. Each side is summed on its own, then both are stacked, so a country with only one of
+    them, or without a code, keeps its row.
+    """
+    t = _t(spark, tables_dir)
+    return acquisition_cost(facts.load_geo_performance(t.geo_report, t.geo_codes, t.fx_rates), t.first_visits)
+
+
+def acquisition_cost(geo: DataFrame, visits: DataFrame) -> DataFrame:
+    latest = geo.groupBy("month").agg(F.max("report_date").alias("report_date"))
+    spend = geo.join(latest, ["month", "report_date"]).groupBy("month", "code3").agg(
+        F.sum("clicks").alias("clicks"), F.sum("cost_gbp").alias("cost_gbp"), F.lit(0).cast("long").alias("new_users"))
+    paid = F.col("first_successful_payment_transferred")
+    users = filter_paid_search(visits).where(
+        paid.isNotNull() & (engine_from_visit("attr_category_level_3", "url_first_visit") == "google")).groupBy(
+        F.trunc(paid, "month").alias("month"), F.col("cntry_first_address").alias("code3")).agg(
+        F.lit(0).cast("long").alias("clicks"), F.lit(0).cast("decimal(38,12)").alias("cost_gbp"),
+        F.countDistinct("id_user").alias("new_users"))
+    totals = spend.unionByName(users).groupBy("month", "code3").agg(
+        F.coalesce(F.sum("clicks"), F.lit(0)).cast("long").alias("clicks"),
+        F.coalesce(F.sum("cost_gbp"), F.lit(0)).cast("decimal(38,12)").alias("cost_gbp"),
+        F.sum("new_users").alias("new_users"))
+    return totals.withColumn("cost_per_user", _ratio(F.col("cost_gbp"), F.col("new_users")))
+
+
 def avg_position_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly impression-weighted average page position per campaign."""
     shown = F.when(F.col("avg_pos").isNotNull(), F.col("impressions"))

@@ -43,3 +43,23 @@ def test_small_user_counts_are_exact(spark, tmp_path):
     touches = spark.range(99).select(F.col("id").alias("user_id"), F.lit("tag").alias("campaign"))
     touches.union(touches).write.parquet(f"{tmp_path}/journey_touches.parquet")
     assert analytics.approx_distinct_users_by_campaign(spark, str(tmp_path)).first()["users"] == 99
+
+
+def test_acquisition_cost_keeps_countries_with_one_side_only(spark):
+    month, old, new = dt.date(2024, 12, 1), dt.date(2024, 12, 5), dt.date(2024, 12, 6)
+    geo = spark.createDataFrame([(month, old, "GBR", 90, 900.0), (month, new, "GBR", 5, 30.0), (month, new, "GBR", 5, 10.0),
+                                 (month, new, "FRA", 2, 7.0), (month, new, None, 1, 3.0)],
+                                "month date, report_date date, code3 string, clicks long, cost_gbp double"
+                                ).withColumn("cost_gbp", F.col("cost_gbp").cast("decimal(38,12)"))
+    paid = dt.datetime(2024, 12, 31, 23, 59)
+    visits = spark.createDataFrame(
+        [(1, paid, "Paid Search", "Google Brand", "GBR"), (1, paid, "Paid Search", "Google Brand", "GBR"),
+         (2, paid, "Paid Search", "Mobile App iOS", "GBR"), (3, paid, "Paid Search", "Bing Search", "GBR"),
+         (4, None, "Paid Search", "Google Brand", "GBR"), (5, paid, "paid search", "Google Brand", "GBR"),
+         (6, paid, "Paid Search", "Google Brand", None), (7, paid, "Paid Search", "Google Brand", "ESP")],
+        "id_user long, first_successful_payment_transferred timestamp_ntz, attr_category_level_2 string, "
+        "attr_category_level_3 string, cntry_first_address string").withColumn("url_first_visit", F.lit(None).cast("string"))
+    found = {r["code3"]: (r["month"], r["clicks"], float(r["cost_gbp"]), r["new_users"], r["cost_per_user"])
+             for r in analytics.acquisition_cost(geo, visits).collect()}
+    assert found == {"GBR": (month, 10, 40.0, 2, 20.0), "FRA": (month, 2, 7.0, 0, None),
+                     None: (month, 1, 3.0, 1, 3.0), "ESP": (month, 0, 0.0, 1, 0.0)}
