@@ -2,14 +2,15 @@
 
 A document is a bag of five-word shingles. A shingle weighs its count times the mean inverse
 document frequency of its words. Improved consistent weighted sampling draws samples from the
-bag that two documents share with the probability of their weighted Jaccard similarity. Bands
-of samples propose pairs, every proposed pair is verified by the exact weighted Jaccard
-similarity of the whole texts, and linked documents form classes.
-
-Equal texts are one node from the start, however many copies there are. Within a band's group
-each text is paired with the group's first text only, never with all others. A text that this
-leaves apart from its group is paired again, with the first of the texts left over, until no
-group has such texts or a pass finds no more links.
+bag that two documents share with the probability of their weighted Jaccard similarity. Texts
+that share a band of samples with another are candidates. Candidates as similar as wanted always
+have one of their rarest shingles in common, so each of these has a group of texts, and pairs come
+from there. Every pair is verified by the exact weighted Jaccard similarity of the whole texts, and
+linked documents form classes.
+
+Equal texts are one node from the start, however many copies there are. Large groups of near copies
+are first joined by way of one text each, which takes as many comparisons as there are texts. Then
+all pairs of a group that are still in different classes are compared, whoever joined before.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -29,6 +31,12 @@ from paidlens.session import checkpoint_root
 SHINGLE_WORDS = 5
 BANDS, BAND_SAMPLES = 16, 4
 DRAWS = 1 << 16
+#: Texts of about so many letters are compared at once.
+CELL_LETTERS = 8_000_000
+#: Texts are joined by way of one text of their group again while this share of the comparisons finds a link.
+WORTH_JOINING = 0.1
+#: Sums of weights in another order may differ by this share.
+ROUNDING = 1e-6
 #: Words in more documents than this share (5 %) weigh less, down to half; see ``common_words``.
 COMMON_SHARE = float(np.exp(-3))
 
@@ -124,8 +132,7 @@ def samples(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray) -> np.ndar
 def band_keys(text: str, common: tuple[np.ndarray, np.ndarray]) -> Column:
     """Keys of the groups that each text belongs to; null for a text without words.
 
-    There is one for each band, and one for each band with the next: those groups are small and
-    nearly pure, so they link what is alike inside a band's group of many different texts.
+    There is one for each band.
     """
 
     @arrow_udf("array<bigint>")
@@ -139,7 +146,6 @@ def band_keys(text: str, common: tuple[np.ndarray, np.ndarray]) -> Column:
                 bands = np.zeros((BANDS, found.shape[1]), np.uint64) + np.arange(BANDS, dtype=np.uint64)[:, None]
                 for k in range(BAND_SAMPLES):
                     bands = mix(bands * np.uint64(31) + found[k::BAND_SAMPLES])
-                bands = np.vstack([bands, mix(bands + np.roll(mix(bands), -1, axis=0))])
                 for at, key in zip(np.unique(row), bands.view(np.int64).T.tolist()):
                     out[at] = key
             lists += out
@@ -148,23 +154,36 @@ def band_keys(text: str, common: tuple[np.ndarray, np.ndarray]) -> Column:
     return keys(text)
 
 
-def similarity(one: str, other: str, common: tuple[np.ndarray, np.ndarray]) -> Column:
-    """Weighted Jaccard similarity of two texts: shared weight by joint weight, 0 if one has no words."""
+def rare_shingle_groups(texts: DataFrame, common: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
+    """``key``, ``node``, ``total`` and ``reach``: the texts that have a shingle among their rarest.
 
-    @arrow_udf("double")
-    def jaccard(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(a, b):  # a pair at a time: the texts may be long
-            bags = [[shingles(block, common)[1:] for block in text_blocks(pa.array([t.as_py()], pa.string()), lower=True)][0]
-                    for t in (x, y)]
-            _, left, right = np.intersect1d(bags[0][0], bags[1][0], assume_unique=True, return_indices=True)
-            p, q = bags[0][1][left].astype(float), bags[1][1][right].astype(float)
-            total = bags[0][1].sum(dtype=float) + bags[1][1].sum(dtype=float)
-            shared = np.minimum(p, q).sum()
-            out.append(shared / (total - shared) if total else 0.0)
-        return pa.array(out, pa.float64())
+    ``total`` is the weight of a text, ``reach`` that of its shingles which other texts have too.
 
-    return jaccard(one, other)
+    Two texts of similarity ``threshold`` share at least that part of the weight of each. So with the
+    shingles of both in one order, the first that they share has at most the other part before it.
+    The order goes from rare to common, which keeps groups small; a shingle of one text needs no group.
+    """
+
+    def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for block in text_blocks(batch.column(1), lower=True):
+                row, shingle, weight = shingles(block, common)
+                node = batch.column(0).slice(at, block.rows).to_numpy(zero_copy_only=False)
+                total = np.bincount(row, weight, block.rows)
+                at += block.rows
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(node[row]), pa.array(total[row]), pa.array(shingle.view(np.int64)), pa.array(weight)],
+                    ["node", "total", "key", "weight"])
+
+    entries = texts.select("node", "text").mapInArrow(bags, "node long, total double, key long, weight float")
+    repeated = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    order = Window.partitionBy("node").orderBy("n", "key")
+    shared = entries.join(repeated, "key").withColumns({
+        "to_here": F.sum(F.col("weight").cast("double")).over(order),
+        "reach": F.sum(F.col("weight").cast("double")).over(Window.partitionBy("node"))})
+    before = F.col("total") - F.col("reach") + F.col("to_here") - F.col("weight")
+    return shared.where(before <= (1 - threshold + ROUNDING) * F.col("total")).select("key", "node", "total", "reach")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -190,6 +209,58 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def place(groups: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``groups`` with the ``root`` of each node's class, which is the node itself if it has no links."""
+    if roots is None:
+        return groups.withColumn("root", F.col("node"))
+    return groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def verified(pairs: DataFrame, pool: DataFrame, common: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
+    """Those of the pairs ``a`` and ``b`` whose texts in ``pool`` have a weighted Jaccard similarity of ``threshold``.
+
+    That is shared weight by joint weight. Texts are dealt to shares, and a pair belongs to the cell of
+    its two shares. So where most texts of a large group are paired, each is sent once to a cell, not to each pair.
+    """
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        lists, at = [], 0
+        for block in text_blocks(pa.array(rows["text"], pa.string()), lower=True):
+            row, shingle, weight = shingles(block, common)
+            lists.append((row + at, shingle, weight.astype(float)))
+            at += block.rows
+        row, shingle, weight = map(np.concatenate, zip(*lists))
+        different, shingle = np.unique(shingle, return_inverse=True)
+        cuts = np.searchsorted(row, np.arange(len(rows) + 1))
+        total = np.bincount(row, weight, len(rows))
+        place_of = {node: k for k, node in enumerate(rows["node"])}
+        own, found = np.zeros(len(different)), []
+        for k, (node, partners) in enumerate(zip(rows["node"], rows["partners"])):
+            mine = slice(cuts[k], cuts[k + 1])
+            own[shingle[mine]] = weight[mine]
+            for partner in partners:
+                other = place_of[partner]
+                theirs = slice(cuts[other], cuts[other + 1])
+                shared = np.minimum(own[shingle[theirs]], weight[theirs]).sum()
+                if shared >= threshold * (total[k] + total[other] - shared):
+                    found.append((node, partner))
+            own[shingle[mine]] = 0
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    size = pool.agg(F.sum(F.length("text"))).first()[0] or 0
+    shares = 12 + size // CELL_LETTERS
+    cell = F.xxhash64(F.pmod("a", F.lit(shares)), F.pmod("b", F.lit(shares)))
+    sent = pairs.withColumn("cell", cell)
+    sent = (sent.select("cell", F.col("a").alias("node"), F.col("b").alias("partner"))
+            .union(sent.select("cell", "b", F.lit(None).cast("long")))
+            .groupBy("cell", "node").agg(F.collect_list("partner").alias("partners")).checkpoint())
+    # cells of few pairs go together, up to about the same size
+    parts = 256 + sent.count() * size // max(pool.count(), 1) // CELL_LETTERS
+    return (sent.join(pool, "node").withColumn("part", F.pmod("cell", F.lit(parts)))
+            .groupBy("part", "node").agg(F.flatten(F.collect_list("partners")).alias("partners"), F.first("text").alias("text"))
+            .groupBy("part").applyInPandas(compare, "a long, b long"))
+
+
 def near_duplicate_classes(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text",
                            threshold: float = 0.8) -> DataFrame:
     """One row per row of ``docs``: its id, ``row_text``, ``class_id``, ``n_links`` and ``kept``.
@@ -211,30 +282,43 @@ def near_duplicate_classes(docs: DataFrame, *, id_column: str = "doc_id", text:
     candidates = groups.select("node").distinct().checkpoint()
     pool = texts.join(broadcast_if_few(candidates), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
 
-    links = seen = None
+    groups = rare_shingle_groups(pool, common, threshold).checkpoint()
+    shared = groups.groupBy("key").count().where("count > 1").select("key")
+    groups = groups.join(shared, "key", "left_semi").checkpoint()
+
+    links = seen = roots = None
+    left, joining = groups, True
     while True:
-        first = groups.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-        pairs = groups.join(first, "band").where("node != first").select("node", "first").distinct()
+        if joining:  # each text with the first one of its group
+            first = left.groupBy("key").agg(F.min_by(F.struct("node", "total", "reach"), "node").alias("other"))
+            pairs = left.join(first, "key").where("node != other.node")
+        else:  # all texts of different classes; one of them at least is outside the group's largest class
+            placed = place(groups, roots)
+            largest = (placed.groupBy("key", "root").count().groupBy("key")
+                       .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("n")).where("n > 1"))
+            placed = placed.join(largest, "key")
+            others = placed.where("root != largest").select("key", F.struct("node", "total", "reach", "root").alias("other"))
+            pairs = placed.join(others, "key").where("root != other.root")
+        # similar texts share at least this part of their weights, and neither shares more than its reach
+        least = (threshold / (1 + threshold) - ROUNDING) * (F.col("total") + F.col("other.total"))
+        pairs = (pairs.where(F.least("reach", "other.reach") >= least)
+                 .select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b")).distinct())
         if seen is not None:
-            pairs = pairs.join(seen, ["node", "first"], "left_anti")
+            pairs = pairs.join(seen, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
-        if pairs.isEmpty():
-            break
-        needed = pairs.select(F.explode(F.array("node", "first")).alias("node")).distinct().checkpoint()
-        wanted = pool.join(broadcast_if_few(needed), "node", "left_semi")
-        others = wanted.select(F.col("node").alias("first"), F.col("text").alias("other"))
-        found = (pairs.join(wanted, "node").join(others, "first")
-                 .where(similarity("text", "other", common) >= threshold)
-                 .select(F.col("node").alias("a"), F.col("first").alias("b")).checkpoint())
+        found = verified(pairs, pool, common, threshold).checkpoint()
         seen = pairs if seen is None else seen.union(pairs)
-        if found.isEmpty():
+        n_found = found.count()
+        if n_found:
+            links = found if links is None else links.union(found)
+            roots = components(links)
+        if not joining:
             break
-        links = found if links is None else links.union(found)
-        roots = components(links)
-        # who is apart from the first of a group stays in it for another pass
-        placed = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        of_first = placed.groupBy("band").agg(F.min_by("root", "node").alias("of_first"))
-        groups = placed.join(of_first, "band").where("root != of_first").select("node", "band").checkpoint()
+        # who is apart from the first of a group is joined with others like it, as long as that finds links
+        placed = place(left, roots)
+        of_first = placed.groupBy("key").agg(F.min_by("root", "node").alias("of_first"))
+        left = placed.join(of_first, "key").where("root != of_first").select("key", "node", "total", "reach").checkpoint()
+        joining = n_found > WORTH_JOINING * pairs.count()
 
     keyed = docs.select(F.col(id_column).alias("id"), node.alias("node"))
     if links is None:

@@ -78,6 +78,17 @@ def test_near_duplicates_find_copies_and_edits(spark):
     assert near_duplicate_classes(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_join_separate_edits_of_one_text(spark):
+    texts = []
+    for k in range(80):  # each is like the first text, but not like the others
+        words = prose(1, 120).split()
+        if k:
+            words[5 + k % 50], words[65 + k * 7 % 50] = f"one{k}", f"other{k}"
+        texts.append(" ".join(words))
+    rows = near_duplicate_classes(documents(spark, texts)).collect()
+    assert {r["class_id"] for r in rows} == {0}
+
+
 def test_languages_with_held_out_and_foreign_texts(spark):
     texts = [prose(k, 40, "abcdefg") for k in range(30)] + [prose(k, 40, "rstuvwxyz") for k in range(30)]
     docs = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 30, "en").otherwise("de"))
