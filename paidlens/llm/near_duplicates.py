@@ -115,16 +115,16 @@ def shingles(block: TextBlock, common: tuple[np.ndarray, np.ndarray]) -> tuple[n
 def samples(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """The consistent weighted samples of each row that has shingles, one line per sample.
 
-    The least value of the sampler's hash stands for the shingle that has it.
+    The least value of the sampler's hash stands for the shingle that has it. Its three numbers are
+    drawn by different bits, so that long texts, which use up each table, still differ.
     """
     starts = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
     log_weight = np.log(weight)
     found = np.empty((len(SALTS), len(starts)), np.uint32)
     for k, salt in enumerate(SALTS):
-        draw = ((shingle * salt) >> np.uint64(48)).astype(np.int64)
-        r = R[draw]
-        step = np.floor(log_weight / r + B[draw])
-        value = LOG_C[draw] - r * (step - B[draw] + 1)
+        mixed = shingle * salt
+        r, log_c, b = (table[(mixed >> np.uint64(shift)).astype(np.uint16)] for table, shift in ((R, 48), (LOG_C, 32), (B, 16)))
+        value = log_c - r * (np.floor(log_weight / r + b) - b + 1)
         found[k] = np.minimum.reduceat(value, starts).view(np.uint32)
     return found
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paidlens.llm.chat import PART_TYPE, format_conversations, read_turns, text_part
 from paidlens.llm.grading import grade_documents, train_grades
 from paidlens.llm.language import identify_languages, train_profiles
-from paidlens.llm.near_duplicates import near_duplicate_classes
+from paidlens.llm.near_duplicates import near_duplicate_classes, samples
 from paidlens.llm.packing import pack_documents, plan_sequences
 from paidlens.llm.page_wrappers import extract_main_text
 from paidlens.llm.repetition import quality_report
@@ -89,6 +89,20 @@ def test_near_duplicates_join_separate_edits_of_one_text(spark):
     assert {r["class_id"] for r in rows} == {0}
 
 
+def test_samples_tell_long_texts_apart():
+    shingles = np.random.default_rng(1).integers(0, 1 << 64, 1_000_000, np.uint64)
+    found = samples(np.repeat([0, 1], 500_000), shingles, np.full(len(shingles), 2, np.float32))
+    assert (found[:, 0] == found[:, 1]).mean() < 0.1
+
+
+def test_near_duplicates_compare_all_of_a_mixed_group(spark):
+    shared = prose(1, 40)  # most texts have only this in common
+    texts = [f"{shared} {prose(k, 120)}" for k in range(2, 42)]
+    texts += [f"{text} end" for text in texts[20:]]
+    rows = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(documents(spark, texts)).collect()}
+    assert rows == {k: k if k < 40 else k - 20 for k in range(60)}
+
+
 def test_languages_with_held_out_and_foreign_texts(spark):
     texts = [prose(k, 40, "abcdefg") for k in range(30)] + [prose(k, 40, "rstuvwxyz") for k in range(30)]
     docs = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 30, "en").otherwise("de"))
