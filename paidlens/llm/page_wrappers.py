@@ -194,39 +194,61 @@ def structure(page: str | None) -> Element:
     return fold(parse_page(page or ""))
 
 
-def main_elements(wrapper: Element, template_pages: int = 5) -> set[int]:
-    """The ids of the wrapper's elements that hold main text.
+def weight(x: Element) -> int:
+    """Letters in an element and its parts, without page furniture."""
+    return 0 if is_furniture(x.name) else x.letters + sum(map(weight, x.parts))
+
+
+def is_marked(x: Element) -> bool:
+    return x.name.split(" ", 1)[0] in ("article", "main") or "main" in x.name.split(" ")[1:]
 
-    They lie in the article or main element with the most text or, without one, in the smallest
-    element with most of the text outside page furniture. Left out is furniture inside it, and text
-    that was the same on ``template_pages`` pages or more while other text there differed.
-    """
-    def weight(x: Element) -> int:
-        return 0 if is_furniture(x.name) else x.letters + sum(map(weight, x.parts))
-
-    def named(x: Element) -> Iterator[Element]:
-        if x.name.split(" ", 1)[0] in ("article", "main") or "main" in x.name.split(" ")[1:]:
-            yield x
-        elif not is_furniture(x.name):
-            for part in x.parts:
-                yield from named(part)
-
-    top = max(named(wrapper), key=weight, default=None)
-    if top is None:
-        top = wrapper
-        while top.parts and weight(best := max(top.parts, key=weight)) > 0.6 * weight(top) and best.parts:
-            top = best
-    while (inner := max((y for x in top.parts for y in named(x)), key=weight, default=None)) and weight(inner) > 0.5 * weight(top):
-        top = inner
 
-    def inside(x: Element) -> Iterator[Element]:
+def marked_elements(x: Element) -> Iterator[Element]:
+    """The outermost article and main elements outside page furniture."""
+    if is_marked(x):
         yield x
+    elif not is_furniture(x.name):
         for part in x.parts:
-            heading = part.name.split(" ", 1)[0] == "header" and any(y.name[:2] in ("h1", "h2") for y in part.parts)
-            if heading or not is_furniture(part.name):
-                yield from inside(part)
+            yield from marked_elements(part)
+
+
+def marked_text(page: Element) -> Element | None:
+    """The article or main element with the most text of a page, if one has any."""
+    top = max(marked_elements(page), key=weight, default=None)
+    if top is None or not weight(top):
+        return None
+    while (inner := max((y for x in top.parts for y in marked_elements(x)), key=weight, default=None)) and weight(inner) > 0.5 * weight(top):
+        top = inner
+    return top
+
+
+def largest_text(page: Element) -> Element:
+    """The smallest element with most of the text outside page furniture and marked elements."""
+    def unmarked(x: Element) -> int:
+        return 0 if is_furniture(x.name) or is_marked(x) else x.letters + sum(map(unmarked, x.parts))
 
-    found = list(inside(top))
+    top = page
+    while top.parts and unmarked(best := max(top.parts, key=unmarked)) > 0.6 * unmarked(top) and best.parts:
+        top = best
+    return top
+
+
+def inside(x: Element) -> Iterator[Element]:
+    """An element and all in it that isn't page furniture; a header with a heading belongs to the text."""
+    yield x
+    for part in x.parts:
+        heading = part.name.split(" ", 1)[0] == "header" and any(y.name[:2] in ("h1", "h2") for y in part.parts)
+        if heading or not is_furniture(part.name):
+            yield from inside(part)
+
+
+def main_elements(wrapper: Element, template_pages: int = 5) -> set[int]:
+    """The ids of the wrapper's elements that hold the main text of pages without an article or main element.
+
+    They lie in the element with most of the text. Left out is furniture inside it, and text
+    that was the same on ``template_pages`` pages or more while other text there differed.
+    """
+    found = list(inside(largest_text(wrapper)))
     template = [x for x in found if x.letters and x.said is not None and x.pages >= template_pages]
     if any(x.letters and x.said is None for x in found):
         found = [x for x in found if not any(x is y for y in template)]
@@ -240,10 +262,16 @@ def read_wrapper(text: str) -> tuple[Element, set[int]]:
 
 
 def main_text(page: str | None, wrapper_text: str | None) -> str:
-    """The blocks of a page that its host's wrapper has as main text, one a line."""
+    """The blocks of a page's main text, one a line.
+
+    They are all those of the page's own article or main element. A page without one has its text where
+    its host's wrapper has it or, if nothing is there, in its own largest element.
+    """
     if not page:
         return ""
     top = structure(page)
+    if marked := marked_text(top):
+        return "\n".join(text for _, text in sorted(block for x in inside(marked) for block in x.blocks))
     wrapper, main = read_wrapper(wrapper_text or json.dumps(top.plain()))
     blocks: list[tuple[int, str]] = []
 
@@ -256,6 +284,7 @@ def main_text(page: str | None, wrapper_text: str | None) -> str:
                 visit(part, model, inside)
 
     visit(top, wrapper, False)
+    blocks = blocks or [block for x in inside(largest_text(top)) for block in x.blocks]
     return "\n".join(text for _, text in sorted(blocks))
 
 

@@ -163,6 +163,25 @@ def test_page_text_leaves_furniture_out(spark):
         assert found == {k: f"Title {k}\nFirst & long part {k} of a story here\nSecond part {k}" for k in range(12)} | {12: "", 13: ""}
 
 
+def page_texts(spark, pages):
+    rows = [(k, f"http://a.example/{k}", page) for k, page in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_page_text_of_a_host_with_several_layouts(spark):
+    layouts = ["<article class='post news'><p>{}</p></article>", "<article class='post sport'><p>{}</p></article>",
+               "<div id=content><p>{}</p></div>", "<div id=story><div><p>{}</p></div></div>"]
+    texts = [f"Story {k} " + prose(k, 30) for k in range(24)]
+    pages = [f"<html><body><nav>Home</nav>{layouts[k % 4].format(text)}<footer>c</footer></body></html>" for k, text in enumerate(texts)]
+    assert page_texts(spark, pages) == texts
+
+
+def test_page_text_keeps_what_articles_share(spark):
+    pages = [f"<body><article><h1>Title {k}</h1><p>By the editors</p><p>Part {k}</p></article></body>" for k in range(8)]
+    assert page_texts(spark, pages) == [f"Title {k}\nBy the editors\nPart {k}" for k in range(8)]
+
+
 def test_url_rules_take_the_longest(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow"), ("", "/", "block")],
                                   "host string, path string, verdict string")
