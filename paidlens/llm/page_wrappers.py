@@ -135,6 +135,8 @@ def absorb(one: Element, other: Element, pages: bool) -> None:
     if pages:
         one.pages += other.pages
         one.said = one.said if one.said == other.said else None
+    else:  # the digest of a repeated group covers all its texts
+        one.said = zlib.crc32(f"{one.said} {other.said}".encode())
 
 
 def pairs(left: list[Element], right: list[Element]) -> Iterator[tuple[Element | None, Element | None]]:

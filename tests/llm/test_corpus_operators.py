@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import re
@@ -17,7 +18,7 @@ from paidlens.llm.grading import grade_documents, train_grades
 from paidlens.llm.language import identify_languages, train_profiles
 from paidlens.llm.near_duplicates import near_duplicate_classes, samples
 from paidlens.llm.packing import pack_documents, plan_sequences
-from paidlens.llm.page_wrappers import extract_main_text
+from paidlens.llm.page_wrappers import extract_main_text, main_text, merge_wrappers, structure
 from paidlens.llm.repetition import quality_report
 from paidlens.llm.sentence_pieces import encode_documents
 from paidlens.llm.spot_signatures import likeness, spot_signatures
@@ -182,6 +183,12 @@ def test_page_text_keeps_what_articles_share(spark):
     assert page_texts(spark, pages) == [f"Title {k}\nBy the editors\nPart {k}" for k in range(8)]
 
 
+def test_page_text_keeps_paragraphs_after_a_shared_one():
+    pages = [f"<body><div id=content><h2>Title {k}</h2><p>By the editors</p><p>Part {k}</p></div></body>" for k in range(8)]
+    wrapper = merge_wrappers(json.dumps(structure(page).plain()) for page in pages)
+    assert [main_text(page, wrapper) for page in pages] == [f"Title {k}\nBy the editors\nPart {k}" for k in range(8)]
+
+
 def test_url_rules_take_the_longest(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow"), ("", "/", "block")],
                                   "host string, path string, verdict string")
