@@ -47,6 +47,10 @@ FURNITURE_WORDS = set(
     "newsletter notice notices popup promo promotion related replies reply respond search share sharing sidebar "
     "signup skip social sponsor sponsored subscribe toolbar widget".split())
 
+#: Words that may stand beside those in a name of page furniture.
+PLAIN_WORDS = set("area bar block bottom box button container content form group inner item items left links list main "
+                  "outer posts right section site top wrap wrapper".split())
+
 
 @dataclass(slots=True)
 class Element:
@@ -70,13 +74,18 @@ class Element:
 
 
 def element_name(tag: str, attributes: str) -> str:
-    words = {w for m in NAMED.finditer(attributes) for w in re.findall(r"[a-z]+", (m[2] or m[3] or m[4] or "").lower())}
-    return " ".join([tag, *sorted(words)])
+    names = {"-".join(re.findall(r"[a-z]+", name)) for m in NAMED.finditer(attributes)
+             for name in (m[2] or m[3] or m[4] or "").lower().split()}
+    return " ".join([tag, *sorted(names - {""})])
 
 
+@lru_cache(maxsize=1 << 16)
 def is_furniture(name: str) -> bool:
-    tag, *words = name.split(" ")
-    return tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+    """Whether the tag or a whole class name, id or role says so: ``comment-list`` does, ``no-comments`` doesn't."""
+    tag, *names = name.split(" ")
+    return tag in FURNITURE_TAGS or tag not in ("html", "body", "main") and any(
+        not FURNITURE_WORDS.isdisjoint(words) and FURNITURE_WORDS.union(PLAIN_WORDS).issuperset(words)
+        for words in (x.split("-") for x in names))
 
 
 def parse_page(page: str) -> Element:
@@ -202,23 +211,25 @@ def weight(x: Element) -> int:
 
 
 def is_marked(x: Element) -> bool:
-    return x.name.split(" ", 1)[0] in ("article", "main") or "main" in x.name.split(" ")[1:]
+    return x.name.split(" ", 1)[0] in ("article", "main") or any("main" in name.split("-") for name in x.name.split(" ")[1:])
 
 
-def marked_elements(x: Element) -> Iterator[Element]:
-    """The outermost article and main elements outside page furniture."""
+def marked_elements(x: Element, anywhere: bool = False) -> Iterator[Element]:
+    """The outermost article and main elements outside page furniture, or only outside its tags."""
     if is_marked(x):
         yield x
-    elif not is_furniture(x.name):
+    elif not is_furniture(x.name) or anywhere and x.name.split(" ", 1)[0] not in FURNITURE_TAGS:
         for part in x.parts:
-            yield from marked_elements(part)
+            yield from marked_elements(part, anywhere)
 
 
 def marked_text(page: Element) -> Element | None:
     """The article or main element with the most text of a page, if one has any."""
     top = max(marked_elements(page), key=weight, default=None)
-    if top is None or not weight(top):
-        return None
+    if top is None or not weight(top):  # what encloses most of the page's text isn't furniture, whatever its name
+        top = max(marked_elements(page, True), key=weight, default=None)
+        if top is None or weight(top) <= 0.5 * sum(x.letters for x in walk(page)):
+            return None
     while (inner := max((y for x in top.parts for y in marked_elements(x)), key=weight, default=None)) and weight(inner) > 0.5 * weight(top):
         top = inner
     return top

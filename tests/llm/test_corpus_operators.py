@@ -189,6 +189,13 @@ def test_page_text_keeps_paragraphs_after_a_shared_one():
     assert [main_text(page, wrapper) for page in pages] == [f"Title {k}\nBy the editors\nPart {k}" for k in range(8)]
 
 
+@pytest.mark.parametrize("around", ["<body class='has-sidebar'>", "<body class=search>", "<div class='no-comments'>",
+                                    "<div id='search-page'>", "<div class=search>"])
+def test_page_text_inside_elements_named_like_furniture(around):
+    page = f"{around}<article><p>A story of some length</p><div class='comment-list'>Liked it</div></article>"
+    assert main_text(page, None) == "A story of some length"
+
+
 def test_url_rules_take_the_longest(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow"), ("", "/", "block")],
                                   "host string, path string, verdict string")
