@@ -112,7 +112,8 @@ class PieceCodec:
     """Encodes texts word by word, remembering the words of this process, and checks new ones.
 
     Words can stand alone only if blanks are kept as they are; texts with blanks at an end or in a
-    row, and all texts of models that rewrite blanks or characters, are encoded whole.
+    row, and all texts of models that rewrite blanks or characters or have pieces that reach over blanks, are
+    encoded whole.
     """
 
     def __init__(self, path: str, threads: int):
@@ -122,7 +123,8 @@ class PieceCodec:
         os.environ["TOKENIZERS_PARALLELISM"] = str(threads > 1).lower()
         model = read_model(path)
         self.tokenizer = build_tokenizer(model)
-        self.by_word = model.leading_blank and not model.merge_blanks and not model.character_map
+        over_blanks = any(BLANK in piece.lstrip(BLANK) for piece, _, _ in model.pieces)
+        self.by_word = model.leading_blank and not (model.merge_blanks or model.character_map or over_blanks)
         self.own = SentencePieceProcessor(model_file=path)
         self.threads = threads
         self.known: dict[str, bytes] = {}

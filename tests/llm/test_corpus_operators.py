@@ -20,7 +20,7 @@ from paidlens.llm.near_duplicates import near_duplicate_classes, samples
 from paidlens.llm.packing import pack_documents, plan_sequences
 from paidlens.llm.page_wrappers import extract_main_text, main_text, merge_wrappers, structure
 from paidlens.llm.repetition import quality_report
-from paidlens.llm.sentence_pieces import encode_documents
+from paidlens.llm.sentence_pieces import PieceCodec, encode_documents
 from paidlens.llm.spot_signatures import likeness, spot_signatures
 from paidlens.llm.url_rules import judge_urls
 
@@ -152,6 +152,17 @@ def test_pieces_agree_with_sentencepiece(spark):
     assert all(r["parity"] and r["round_trip"] for r in rows)
 
 
+def test_pieces_may_reach_over_blanks(tmp_path):
+    from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
+
+    SentencePieceTrainer.train(sentence_iterator=iter(["ab cd ab cd"] * 50), model_prefix=str(tmp_path / "m"), vocab_size=14,
+                               model_type="bpe", split_by_whitespace=False, normalization_rule_name="identity",
+                               remove_extra_whitespaces=False, hard_vocab_limit=False)
+    path = str(tmp_path / "m.model")
+    (ids, parity), = PieceCodec(path, 1).encode(["ab cd ab cd"])
+    assert parity and np.frombuffer(ids, "<i4").tolist() == SentencePieceProcessor(model_file=path).encode("ab cd ab cd")
+
+
 def test_page_text_leaves_furniture_out(spark):
     page = ("<html><head><title>t</title></head><body><header><h1>Site</h1></header><nav><a href=x>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies</div><div id=content><h2>Title {0}</h2><p>First &amp; long part {0} "
