@@ -98,16 +98,17 @@ def fit_grades(row: np.ndarray, word: np.ndarray, grade: np.ndarray, *, least_ro
     return GradeModel(weights, thresholds[:max(grades - 1, 1)])
 
 
-def train_grades(rated: DataFrame, text: str = "text", grade: str = "grade", max_rows: int = 8_000) -> GradeModel:
-    """Fits on about ``max_rows`` rated rows, chosen by a hash of their text.
+def train_grades(rated: DataFrame, text: str = "text", grade: str = "grade", max_rows: int = 8_000,
+                 id_column: str = "doc_id") -> GradeModel:
+    """Fits on about ``max_rows`` rated rows, chosen by a hash of their text and id.
 
     Only their hashed words reach the driver. Rows without a text or grade are left out; without
     any row every document gets the same score.
     """
-    rated = rated.where(F.col(text).isNotNull() & F.col(grade).isNotNull()).select(text, grade)
+    rated = rated.where(F.col(text).isNotNull() & F.col(grade).isNotNull()).select(text, grade, id_column)
     share = max_rows / max(rated.count(), 1)
     if share < 1:
-        rated = rated.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1e6) + 1)
+        rated = rated.where(F.pmod(F.xxhash64(text, id_column), F.lit(1_000_000)) < int(share * 1e6) + 1)
 
     @arrow_udf("binary")
     def words(texts: pa.Array) -> pa.Array:

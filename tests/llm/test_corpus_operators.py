@@ -253,6 +253,13 @@ def test_grades_on_held_out_texts(spark):
     assert grade_documents(documents(spark, ODD_TEXTS), model).count() == len(ODD_TEXTS)
 
 
+def test_grades_sample_copies_like_other_rows(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr("paidlens.llm.grading.fit_grades", lambda row, word, grade: sizes.append(len(grade)))
+    train_grades(documents(spark, ["one text"] * 1000).withColumn("grade", F.lit(1)), max_rows=200)
+    assert 100 < sizes[0] < 300
+
+
 @pytest.mark.parametrize("tables", ["odd"])
 def test_pipeline_keeps_one_of_each(spark, tables):
     import corpus_pipeline
