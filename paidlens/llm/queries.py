@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paidlens.llm.grading import grade_documents, train_grades
 from paidlens.llm.language import host_chain, identify_languages, train_profiles
 from paidlens.llm.near_duplicates import near_duplicate_classes
+from paidlens.llm.near_vectors import near_vector_classes
 from paidlens.llm.packing import pack_documents
 from paidlens.llm.page_wrappers import extract_main_text
 from paidlens.llm.repetition import quality_report
@@ -92,3 +93,8 @@ def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
     labels = read(spark, tables_dir, "labels").select("doc_id", grade.alias("grade"))
     return grade_documents(docs, train_grades(docs.join(labels, "doc_id"))).drop("text")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of near-duplicates that each embedding belongs to, among those of its label."""
+    return near_vector_classes(read(spark, tables_dir, "embeddings"))
