@@ -1,8 +1,7 @@
 """Analytical queries over the spend, slot, quality and geo facts and attribution.
 
-Each function takes ``(spark, tables_dir)`` and builds its result from the
-input tables: the facts are the same plans the loads write
-(``paidlens.plans.facts``), and the journey attribution is the table a daily
+Each function takes ``(spark, tables_dir)``. The spend, slot and quality facts are
+the stored ones (``paidlens.warehouse``), and the journey attribution is the table a daily
 replay from 2024-09-11 to the run date leaves (``jobs.backfill_journey``).
 Aggregation always happens before a join, so hot keys are collapsed by
 partial aggregation before any shuffle.
@@ -22,6 +21,7 @@ from paidlens.operators.filters import filter_paid_search
 from paidlens.operators.restatement import ltv_model_rows
 from paidlens.plans import attribution, facts, feeds
 from paidlens.sources.tables import Tables
+from paidlens.warehouse import Warehouse
 
 RUN_DATE = jobs.DEFAULT_RUN_DATE
 BACKFILL_START = jobs.DEFAULT_BACKFILL_START
@@ -33,7 +33,7 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def _fact(t: Tables) -> DataFrame:
-    return facts.load_adgroup_performance(t.perf_report, t.fx_rates)
+    return Warehouse(t).spend_fact()
 
 
 def _credited(t: Tables, end: dt.date = RUN_DATE) -> DataFrame:
@@ -307,7 +307,7 @@ def unattributed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_slot_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily share of impressions and clicks won at the top of the page, per campaign."""
     t = _t(spark, tables_dir)
-    slots = facts.load_slot_performance(t.slot_report, t.fx_rates)
+    slots = Warehouse(t).slot_fact()
     top = F.col("slot") == "Top"
     out = slots.groupBy("day", "campaign_id").agg(
         F.sum(F.when(top, F.col("impressions")).otherwise(0)).alias("top_impressions"),
@@ -319,7 +319,7 @@ def top_slot_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_score_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impression-weighted quality score per ad group and week."""
-    quality = facts.load_quality(_t(spark, tables_dir).keyword_report)
+    quality = Warehouse(_t(spark, tables_dir)).quality_fact()
     out = quality.groupBy(week_start("day").alias("week"), "campaign_id", "adgroup_id").agg(
         F.sum("impressions").alias("impressions"), F.sum("wqs").alias("wqs"))
     return out.withColumn("avg_qs", _ratio(F.col("wqs"), F.col("impressions")))
@@ -331,7 +331,7 @@ def low_quality_adgroups(spark: SparkSession, tables_dir: str, as_of: dt.date =
     t = _t(spark, tables_dir)
     first, last = as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1)
     in_range = F.col("day").between(F.lit(first), F.lit(last))
-    quality = facts.load_quality(t.keyword_report).where(in_range).groupBy(
+    quality = Warehouse(t).quality_fact().where(in_range).groupBy(
         "campaign_id", "adgroup_id").agg(
         _ratio(F.sum("wqs"), F.sum("impressions")).alias("avg_qs"))
     cost = _fact(t).where(in_range & (F.col("engine") == "google")).groupBy(
@@ -379,7 +379,7 @@ def geo_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     geo = facts.load_geo_performance(t.geo_report, t.geo_codes, t.fx_rates)
     latest = geo.groupBy("month").agg(F.max("report_date").alias("report_date"))
-    rows = geo.join(latest, ["month", "report_date"]).groupBy("month", "campaign_id", "code2").agg(
+    rows = geo.join(F.broadcast(latest), ["month", "report_date"]).groupBy("month", "campaign_id", "code2").agg(
         F.sum("clicks").alias("clicks"), F.sum("cost_gbp").cast("decimal(38,12)").alias("cost_gbp"))
     campaign = Window.partitionBy("month", "campaign_id")
     return rows.withColumn("share", _ratio(F.col("cost_gbp"), F.sum("cost_gbp").over(campaign)))
@@ -398,7 +398,7 @@ def country_acquisition_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def acquisition_cost(geo: DataFrame, visits: DataFrame) -> DataFrame:
     latest = geo.groupBy("month").agg(F.max("report_date").alias("report_date"))
-    spend = geo.join(latest, ["month", "report_date"]).groupBy("month", "code3").agg(
+    spend = geo.join(F.broadcast(latest), ["month", "report_date"]).groupBy("month", "code3").agg(
         F.sum("clicks").alias("clicks"), F.sum("cost_gbp").alias("cost_gbp"), F.lit(0).cast("long").alias("new_users"))
     paid = F.col("first_successful_payment_transferred")
     users = filter_paid_search(visits).where(
@@ -532,8 +532,8 @@ def summary_v2_conservation(spark: SparkSession, tables_dir: str,
         attribution.midnight(as_of))
     from paidlens.plans import reports
 
-    summary = reports.summary_v2(fact, journey, facts.load_quality(t.keyword_report),
-                                 facts.load_slot_performance(t.slot_report, t.fx_rates), as_of)
+    summary = reports.summary_v2(fact, journey, Warehouse(t).quality_fact(),
+                                 Warehouse(t).slot_fact(), as_of)
     spend_in = fact.where(F.col("day") >= F.lit(first)).agg(
         F.sum("cost_gbp").cast("double").alias("input_total")).withColumn(
         "measure", F.lit("cost_gbp"))

@@ -1,28 +1,39 @@
 """Named jobs: each takes ``(spark, tables_dir)`` and returns its result DataFrame.
 
 ``tables_dir`` holds the input tables as Parquet (``perf_report.parquet``,
-``fx_rates.parquet``, ...). Jobs that maintain a table write it below the
-warehouse folder (``spark.paidlens.warehouse``, else a fresh folder under the
-shared checkpoint folder) and return what they wrote, read back.
+``fx_rates.parquet``, ...). Jobs write below the warehouse folder
+(``spark.paidlens.warehouse``, else a fresh folder under the shared checkpoint folder) and return what
+they wrote, read back. ``store`` names the folder of the lasting tables that a job maintains (see
+``paidlens.warehouse``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paidlens.operators.filters import payment_between
 from paidlens.plans import attribution, facts, feeds, reports
+from paidlens.plans.runs import (
+    PAID_AT,
+    days_between,
+    refresh_stored_ltv,
+    repair_names,
+    replay_fact_loads,
+    replay_journey_runs,
+)
 from paidlens.session import apply_job_conf, fresh_folder
 from paidlens.sources.sinks import replace_partitions, replace_table
 from paidlens.sources.tables import Tables
+from paidlens.warehouse import Warehouse
 
 DEFAULT_RUN_DATE = dt.date(2025, 1, 1)
 DEFAULT_BACKFILL_START = dt.date(2024, 9, 11)
 NAME_REPAIR_SINCE = dt.date(2018, 3, 1)
-#: No online payment is older, so a history from this day on is complete.
-FIRST_PAYMENT_DAY = dt.date(1970, 1, 1)
+DEFAULT_INGEST_START, DEFAULT_INGEST_END = dt.date(2024, 9, 2), dt.date(2025, 1, 7)
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -126,25 +137,35 @@ def element_dimension_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
 # Facts -----------------------------------------------------------------------
 
 
-def load_adgroup_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_adgroup_performance(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Load the spend fact in GBP, partitioned by day, latest pull winning per key."""
-    t = _tables(spark, tables_dir)
-    path = fresh_folder(spark, "fact-adgroup-performance")
-    facts.merge_spend_batch(spark, path, feeds.spend_rows(t.perf_report), t.fx_rates)
-    return facts.read_spend_fact(spark, path)
+    warehouse = Warehouse(_tables(spark, tables_dir), store)
+    warehouse.load_spend()
+    return warehouse.spend_fact()
 
 
-def load_slot_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the slot fact in GBP, partitioned by day."""
-    t = _tables(spark, tables_dir)
-    df = facts.load_slot_performance(t.slot_report, t.fx_rates)
-    return _written(spark, df, "fact-slot-performance", ["day"])
+def load_slot_performance(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Load the slot fact in GBP, partitioned by day; a day's latest pull wins."""
+    warehouse = Warehouse(_tables(spark, tables_dir), store)
+    warehouse.load_slots()
+    return warehouse.slot_fact()
+
 
+def load_quality(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Load the quality fact, partitioned by day; a day's latest pull wins."""
+    warehouse = Warehouse(_tables(spark, tables_dir), store)
+    warehouse.load_quality()
+    return warehouse.quality_fact()
 
-def load_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the quality fact, partitioned by day."""
+
+def daily_fact_ingest(spark: SparkSession, tables_dir: str, start: dt.date = DEFAULT_INGEST_START,
+                      end: dt.date = DEFAULT_INGEST_END, store: str | None = None) -> DataFrame:
+    """Run the daily load once per date into lasting spend, slot and quality facts; returns the run log.
+
+    A stopped job goes on after the last finished date of each fact.
+    """
     t = _tables(spark, tables_dir)
-    return _written(spark, facts.load_quality(t.keyword_report), "fact-quality", ["day"])
+    return replay_fact_loads(spark, t, store or f"{Warehouse(t).folder}/ingest-since-{start}", start, end)
 
 
 def load_geo_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,90 +190,63 @@ def parse_touches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attribution.parse_touches(t.journey_touches)
 
 
-def first_visit_attribution(t: Tables, as_of: dt.date,
-                            first_day: dt.date | None = None) -> DataFrame:
-    return attribution.attribute_first_visit(
-        t.first_visits, feeds.element_dimension(t.ad_elements), as_of, first_day)
-
+def backfill_journey(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
+    """The attribution rows a replay from ``start`` to ``end`` leaves stored.
 
-def journey_attribution(t: Tables, paid_after: dt.datetime,
-                        paid_before: dt.datetime) -> DataFrame:
-    return attribution.attribute_journey(
-        t.journey_touches, t.user_profiles, t.user_ltv, feeds.element_dimension(t.ad_elements),
-        feeds.app_elements(t.ad_elements), paid_after, paid_before)
+    Every payment strictly after ``start``-10 00:00 and before ``end`` 00:00 is
+    covered by some run; the last run covering it wrote it.
+    """
+    after = attribution.midnight(start - dt.timedelta(days=10))
+    return Warehouse(t).journey_rows(after, attribution.midnight(end))
 
 
-def attribute_first_visit(spark: SparkSession, tables_dir: str,
-                          as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def attribute_first_visit(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_RUN_DATE,
+                          store: str | None = None) -> DataFrame:
     """First-visit attribution for the last nine payment days, stored by payment day."""
-    from paidlens.plans.runs import store_first_visit_run
-
-    t = _tables(spark, tables_dir)
-    path = fresh_folder(spark, "attribution-v1")
-    return store_first_visit_run(spark, path, first_visit_attribution(t, as_of), as_of)
+    return Warehouse(_tables(spark, tables_dir), store).run_first_visits(as_of)
 
 
-def attribute_journey(spark: SparkSession, tables_dir: str,
-                      as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def attribute_journey(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_RUN_DATE,
+                      store: str | None = None) -> DataFrame:
     """Journey attribution for payments of the last ten days, stored by payment day."""
-    from paidlens.plans.runs import store_journey_run
-
-    t = _tables(spark, tables_dir)
-    path = fresh_folder(spark, "attribution-v2")
-    after, before = attribution.v2_window(as_of)
-    return store_journey_run(spark, path, journey_attribution(t, after, before), after, before)
+    return Warehouse(_tables(spark, tables_dir), store).run_journeys(as_of)
 
 
 # Reports ---------------------------------------------------------------------
 
 
-def summary_v1(spark: SparkSession, tables_dir: str,
-               as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Ten-day spend against first-visit new users per ad group and device bucket."""
-    t = _tables(spark, tables_dir)
-    fact = facts.load_adgroup_performance(t.perf_report, t.fx_rates)
-    return reports.summary_v1(fact, first_visit_attribution(t, as_of), as_of)
+def summary_v1(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_RUN_DATE,
+               store: str | None = None) -> DataFrame:
+    """Ten-day spend against first-visit new users per ad group and device bucket.
+
+    Replaces the days of the stored summary from nine days before the run date on.
+    """
+    warehouse = Warehouse(_tables(spark, tables_dir), store)
+    summary = reports.summary_v1(warehouse.spend_fact(), warehouse.first_visit_rows(as_of), as_of)
+    return warehouse.replace_summary("summary-v1", summary, as_of - dt.timedelta(days=9))
 
 
 def summary_v2(spark: SparkSession, tables_dir: str,
                as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Sixty-day spend, credited users, quality, top slot and LTV per ad group."""
-    t = _tables(spark, tables_dir)
-    fact = facts.load_adgroup_performance(t.perf_report, t.fx_rates)
+    warehouse = Warehouse(_tables(spark, tables_dir))
     after = attribution.midnight(as_of - dt.timedelta(days=60))
-    journey = journey_attribution(t, after, attribution.midnight(as_of))
-    return reports.summary_v2(fact, journey, facts.load_quality(t.keyword_report),
-                              facts.load_slot_performance(t.slot_report, t.fx_rates), as_of)
+    journey = warehouse.journey_rows(after, attribution.midnight(as_of))
+    return reports.summary_v2(warehouse.spend_fact(), journey, warehouse.quality_fact(), warehouse.slot_fact(), as_of)
 
 
 def ltv_report(spark: SparkSession, tables_dir: str,
                as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Forty-five-day campaign spend against first-visit users and both LTV models."""
-    t = _tables(spark, tables_dir)
-    fact = facts.load_adgroup_performance(t.perf_report, t.fx_rates)
-    users = first_visit_attribution(t, as_of, as_of - dt.timedelta(days=44))
-    report = reports.ltv_report(fact, users, t.user_ltv, as_of)
+    warehouse = Warehouse(_tables(spark, tables_dir))
+    users = warehouse.first_visit_rows(as_of, as_of - dt.timedelta(days=44))
+    report = reports.ltv_report(warehouse.spend_fact(), users, warehouse.t.user_ltv, as_of)
     return _written(spark, report, "report-ltv")
 
 
-def warehouse_path(spark: SparkSession, *parts: str) -> str:
-    return os.path.join(fresh_folder(spark, parts[0]), *parts[1:])
-
-
 # Daily runs and table maintenance ---------------------------------------------
 
 
-def backfill_journey(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
-    """The attribution rows a replay from ``start`` to ``end`` leaves stored.
-
-    Every payment strictly after ``start``-10 00:00 and before ``end`` 00:00 is
-    covered by some run; the last run covering it wrote it. Downstream
-    reports read this table.
-    """
-    after = attribution.midnight(start - dt.timedelta(days=10))
-    return journey_attribution(t, after, attribution.midnight(end))
-
-
 def daily_run_backfill(spark: SparkSession, tables_dir: str,
                        start: dt.date = DEFAULT_BACKFILL_START,
                        end: dt.date = DEFAULT_RUN_DATE, store: str | None = None) -> DataFrame:
@@ -261,126 +255,95 @@ def daily_run_backfill(spark: SparkSession, tables_dir: str,
     Each run replaces only its own payment window in the stored table; a
     restarted replay on the same ``store`` resumes after the last finished date.
     """
-    from paidlens.plans.runs import replay_journey_runs
-
     t = _tables(spark, tables_dir)
     store = store or fresh_folder(spark, "attribution-v2-replay")
     return replay_journey_runs(spark, store, backfill_journey(t, start, end), start, end)
 
 
-def refresh_ltv(spark: SparkSession, tables_dir: str,
-                as_of: dt.date = DEFAULT_RUN_DATE, stored_path: str | None = None) -> DataFrame:
-    """Overwrite LTV columns of stored journey rows paid in the last 60 days.
+def refresh_ltv(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_RUN_DATE,
+                store: str | None = None) -> DataFrame:
+    """Bring the LTV columns of stored journeys paid in the last 60 days up to date; returns all journeys.
 
-    ``stored_path`` is a table of journey attribution; without it, the attribution of all
-    payments before the run date is stored first. The result is a new table.
+    Payment days on which no user's value has changed are not written again.
     """
-    from paidlens.operators.restatement import refresh_ltv as refreshed
-
-    t = _tables(spark, tables_dir)
-    stored = spark.read.parquet(stored_path) if stored_path else _written(
-        spark, backfill_journey(t, FIRST_PAYMENT_DAY, as_of), "attribution-v2")
-    return _written(spark, refreshed(stored, t.user_ltv, as_of), "attribution-v2-refreshed")
+    warehouse = Warehouse(_tables(spark, tables_dir), store)
+    table = warehouse.stored_journeys(as_of)
+    refresh_stored_ltv(table, warehouse.t.user_ltv, as_of)
+    return table.read().select(*attribution.V2_COLUMNS)
 
 
-def backfill_names(spark: SparkSession, tables_dir: str,
-                   as_of: dt.date = DEFAULT_RUN_DATE,
-                   since: dt.date = NAME_REPAIR_SINCE, stored_path: str | None = None) -> DataFrame:
-    """Retry name lookups on stored first-visit rows with a campaign ID but no account name.
+def backfill_names(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_RUN_DATE,
+                   since: dt.date = NAME_REPAIR_SINCE, store: str | None = None) -> DataFrame:
+    """Name stored first visits whose ads were missing from the dimension; returns all first visits.
 
-    ``stored_path`` is a table of first-visit attribution; without it, the attribution of all
-    payments before the run date is stored first. The result is a new table.
+    Only payment days with an ad that has entered the dimension since are read and written again.
     """
-    from paidlens.operators.restatement import backfill_names as repaired
-
-    t = _tables(spark, tables_dir)
-    stored = spark.read.parquet(stored_path) if stored_path else _written(
-        spark, first_visit_attribution(t, as_of, FIRST_PAYMENT_DAY), "attribution-v1")
-    return _written(spark, repaired(stored, feeds.element_dimension(t.ad_elements), since),
-                    "attribution-v1-repaired")
+    warehouse = Warehouse(_tables(spark, tables_dir), store)
+    table = warehouse.stored_first_visits(as_of)
+    repair_names(table, feeds.element_dimension(warehouse.t.ad_elements), since)
+    return table.read().select(*attribution.V1_COLUMNS)
 
 
-def first_visit_daily_run(spark: SparkSession, tables_dir: str,
-                          as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def first_visit_daily_run(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_RUN_DATE,
+                          store: str | None = None) -> DataFrame:
     """The first-visit chain for one run date; returns the stored ten-day summary.
 
-    Spend load, first-visit attribution of all payments so far, name repair, ten-day
-    summary, and the LTV report on the users who paid in its 44 days.
+    Spend load, first-visit attribution of the last nine payment days, name repair, LTV report on
+    the users of its 44 days, ten-day summary. The first run on a store attributes all earlier payments too.
     """
-    from paidlens.operators.restatement import backfill_names as repaired
-    from paidlens.plans.runs import store_first_visit_run
+    warehouse = Warehouse(_tables(spark, tables_dir), store)
+    warehouse.update(warehouse.spend)
+    table = warehouse.first_visits(as_of)
+    repair_names(table, feeds.element_dimension(warehouse.t.ad_elements), NAME_REPAIR_SINCE)
 
-    t = _tables(spark, tables_dir)
-    fact_path = fresh_folder(spark, "fact-adgroup-performance")
-    facts.merge_spend_batch(spark, fact_path, feeds.spend_rows(t.perf_report), t.fx_rates)
-    fact = facts.read_spend_fact(spark, fact_path)
-    elements = feeds.element_dimension(t.ad_elements)
-    v1_path = fresh_folder(spark, "attribution-v1")
-    history = first_visit_attribution(t, as_of, FIRST_PAYMENT_DAY)
-    stored = store_first_visit_run(spark, v1_path, history, as_of)
-    repaired_rows = _written(spark, repaired(stored, elements, NAME_REPAIR_SINCE),
-                             "attribution-v1-repaired")
-    recent = repaired_rows.where(attribution.v1_window(as_of, days=44))
-    _written(spark, reports.ltv_report(fact, recent, t.user_ltv, as_of), "report-ltv")
-    summary = reports.summary_v1(fact, repaired_rows, as_of)
-    return _written(spark, summary, "summary-v1", ["day"])
-
-
-def journey_daily_run(spark: SparkSession, tables_dir: str,
-                      as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    def paid_within(days: int) -> DataFrame:
+        return table.read(days_between(as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1)))
+
+    report = reports.ltv_report(warehouse.spend_fact(), paid_within(44), warehouse.t.user_ltv, as_of)
+    _written(spark, report, "report-ltv")
+    summary = reports.summary_v1(warehouse.spend_fact(), paid_within(9), as_of)
+    return warehouse.replace_summary("summary-v1", summary, as_of - dt.timedelta(days=9))
+
+
+def journey_daily_run(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_RUN_DATE,
+                      store: str | None = None) -> DataFrame:
     """The journey chain for one run date; returns the stored sixty-day summary.
 
-    Quality, slot and spend loads; journey attribution of all payments so far;
-    LTV refresh; summary.
+    Quality, slot and spend loads; journey attribution of the last ten days; LTV refresh; summary.
+    The first run on a store attributes all earlier payments too.
     """
-    from paidlens.operators.restatement import refresh_ltv as refreshed
-    from paidlens.plans.runs import store_journey_run
+    warehouse = Warehouse(_tables(spark, tables_dir), store)
+    warehouse.update(warehouse.quality, warehouse.slots, warehouse.spend)
+    table = warehouse.journeys(as_of)
+    refresh_stored_ltv(table, warehouse.t.user_ltv, as_of)
+    first_day = as_of - dt.timedelta(days=60)
+    recent = table.read(days_between(first_day, as_of)).where(
+        payment_between(PAID_AT, attribution.midnight(first_day), attribution.midnight(as_of)))
+    summary = reports.summary_v2(warehouse.spend_fact(), recent, warehouse.quality_fact(), warehouse.slot_fact(), as_of)
+    return warehouse.replace_summary("summary-v2", summary, first_day)
 
-    t = _tables(spark, tables_dir)
-    fact_path = fresh_folder(spark, "fact-adgroup-performance")
-    facts.merge_spend_batch(spark, fact_path, feeds.spend_rows(t.perf_report), t.fx_rates)
-    fact = facts.read_spend_fact(spark, fact_path)
-    quality = _written(spark, facts.load_quality(t.keyword_report), "fact-quality", ["day"])
-    slots = _written(spark, facts.load_slot_performance(t.slot_report, t.fx_rates),
-                     "fact-slot-performance", ["day"])
-    v2_path = fresh_folder(spark, "attribution-v2")
-    after, before = attribution.v2_window(as_of)
-    history = backfill_journey(t, FIRST_PAYMENT_DAY, as_of)
-    stored = store_journey_run(spark, v2_path, history, after, before)
-    current = _written(spark, refreshed(stored, t.user_ltv, as_of), "attribution-v2-current")
-    summary = reports.summary_v2(fact, current, quality, slots, as_of)
-    return _written(spark, summary, "summary-v2", ["day"])
-
-
-def report_ingest_run(spark: SparkSession, tables_dir: str,
-                      as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Run every feed and load for one run date; returns rows written per table."""
-    from pyspark.sql import functions as F
 
+def report_ingest_run(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Load every export into its fact or dimension; returns the rows that each table holds.
+
+    Facts take in what was pulled since their last load, so a repeated run leaves them as they were.
+    """
     from paidlens.operators.lookups import adgroup_lookup
 
     t = _tables(spark, tables_dir)
-    fact_path = fresh_folder(spark, "fact-adgroup-performance")
-    facts.merge_spend_batch(spark, fact_path, feeds.spend_rows(t.perf_report), t.fx_rates)
-    written = {
-        "sem_adgroup_performance": facts.read_spend_fact(spark, fact_path),
-        "sem_slot_performance": _written(spark, facts.load_slot_performance(
-            t.slot_report, t.fx_rates), "fact-slot-performance", ["day"]),
-        "sem_qs": _written(spark, facts.load_quality(t.keyword_report), "fact-quality", ["day"]),
-        "sem_geo_performance": _written(spark, facts.load_geo_performance(
-            t.geo_report, t.geo_codes, t.fx_rates), "fact-geo-performance", ["report_date"]),
-    }
+    warehouse = Warehouse(t, store)
+    warehouse.update(warehouse.spend, warehouse.slots, warehouse.quality)
     elements = _written(spark, feeds.element_dimension(t.ad_elements), "dim-elements")
-    written["lookup_elements"] = elements
-    written["lookup_adgroup"] = _written(spark, adgroup_lookup(elements), "dim-adgroup-lookup")
-    written["lookup_app_elements"] = _written(spark, feeds.app_elements(t.ad_elements),
-                                              "dim-app-elements")
-    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
-              for name, df in written.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    held = {
+        "spend": warehouse.spend_fact(), "slot": warehouse.slot_fact(), "quality": warehouse.quality_fact(),
+        "geo": _written(spark, facts.load_geo_performance(t.geo_report, t.geo_codes, t.fx_rates),
+                        "fact-geo-performance", ["report_date"]),
+        "ad_elements": elements,
+        "adgroup_names": _written(spark, adgroup_lookup(elements), "dim-adgroup-lookup"),
+        "app_campaigns": _written(spark, feeds.app_elements(t.ad_elements), "dim-app-elements"),
+    }
+    counts = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table"), "rows") for name, df in held.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def report_rejects_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,4 +377,4 @@ def spend_forecast(spark: SparkSession, tables_dir: str,
     from paidlens.plans import models
 
     t = _tables(spark, tables_dir)
-    return models.spend_forecast(facts.load_adgroup_performance(t.perf_report, t.fx_rates), as_of)
+    return models.spend_forecast(Warehouse(t).spend_fact(), as_of)

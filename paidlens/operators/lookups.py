@@ -9,6 +9,8 @@ broadcast once it has measured the real size.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,15 +48,15 @@ def usd_rate(rates: DataFrame, currency_id: int = USD_CURRENCY_ID) -> Decimal |
     return rows[0]["rate"] if rows else None
 
 
-def convert_currency(df: DataFrame, rates: DataFrame, cost: str, out: str,
+def convert_currency(df: DataFrame, rates: DataFrame | Decimal | None, cost: str, out: str,
                      currency: str = "currency", code: str = "USD",
                      currency_id: int = USD_CURRENCY_ID) -> DataFrame:
     """``out`` = ``cost`` x rate for rows booked exactly in ``code``, else ``cost`` unchanged.
 
-    The rate is a literal in the plan, so the conversion is a projection with
-    no join. The result type is decimal(30,12) for a decimal(18,6) cost.
+    ``rates`` is the rate table, or the rate where it is known already. The rate is a literal in
+    the plan, so the conversion is a projection with no join. The result type is decimal(30,12) for a decimal(18,6) cost.
     """
-    rate = usd_rate(rates, currency_id)
+    rate = usd_rate(rates, currency_id) if isinstance(rates, DataFrame) else rates
     rate_lit = (F.lit(rate) if rate is not None else F.lit(None)).cast("decimal(11,6)")
     converted = (F.col(cost) * rate_lit).cast("decimal(30,12)")
     return df.withColumn(
@@ -128,6 +130,22 @@ def prefixed(df: DataFrame, prefix: str, keep: list[str]) -> DataFrame:
     return df.select(*[F.col(c).alias(c if c in keep else prefix + c) for c in df.columns])
 
 
+#: Rows without an ID are spread over so many join keys.
+SPREAD = 10_007
+
+
+def join_ids(df: DataFrame, names: DataFrame, prefix: str, keys: list[str]) -> DataFrame:
+    """Left join of a name dimension, whose columns all start with ``prefix``, on engine and ad IDs.
+
+    A row without an ID matches nothing. Such rows would all meet in one task if the dimension is too large
+    to broadcast, so each takes a negative number as its key, by its user; IDs are never negative.
+    """
+    spread = -1 - F.pmod(F.xxhash64("user_id"), F.lit(SPREAD))
+    same = [F.col(k) == F.col(prefix + k) if k == "engine" else F.coalesce(F.col(k), spread) == F.col(prefix + k)
+            for k in keys]
+    return df.join(broadcast_small(names), reduce(and_, same), "left").drop(*[prefix + k for k in keys])
+
+
 def first_true(*pairs: tuple[Column, Column]) -> Column:
     """CASE WHEN chain: the value of the first condition that holds, else NULL."""
     (cond, value), *rest = pairs

@@ -8,16 +8,11 @@ state is left to ``paidlens.sources.sinks``.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paidlens.operators.lookups import adgroup_lookup, broadcast_small, prefixed
-
-PROVENANCE = ["file_name", "line_no", "pulled_at"]
-
+from paidlens.operators.lookups import adgroup_lookup, join_ids, prefixed
 
 def latest_pull_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keep, for every key, only the lines of the file with the latest pull.
@@ -25,34 +20,28 @@ def latest_pull_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     NULL key parts count as values. Identical copies of a line (same file and
     line number) give one row; every other line of the winning file is kept.
 
-    The latest version of each key is a partial aggregate that is joined back, and copies
-    are dropped by file and line. So no task needs all lines of a key: an app campaign has
-    no ad groups, and all its lines of a day and device share one key.
+    The input is read once and shuffled once. Each task drops older pulls of a key before the
+    shuffle (Spark limits the group where the filter asks for the first rank), so only lines of a key's
+    latest files travel, and no task gets the whole history of one.
     """
-    latest = df.groupBy(*keys).agg(F.max(F.struct("pulled_at", "file_name")).alias("_latest"))
-    latest = latest.select(*[F.col(k).alias(f"_key_{k}") for k in keys], "_latest")
-    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
-    version = F.struct(F.col("pulled_at"), F.col("file_name"))
-    return (df.join(latest, same_key).where(version == F.col("_latest"))
-            .select(*df.columns).dropDuplicates(["file_name", "line_no"]))
+    newest = Window.partitionBy(*keys).orderBy(F.desc("pulled_at"), F.desc("file_name"))
+    latest = df.withColumn("_rank", F.rank().over(newest)).where("_rank = 1")
+    before = F.lag("line_no").over(Window.partitionBy(*keys).orderBy("line_no"))
+    return (latest.withColumn("_before", before).where(~F.col("line_no").eqNullSafe(F.col("_before")))
+            .select(*df.columns))
 
 
 def latest_pull_per_day(df: DataFrame, day: str = "day") -> DataFrame:
     """Keep, for every day, only lines of the latest pull holding that day.
 
-    The latest pull time per day is a tiny aggregate, joined back by day
-    (broadcast: one row per day).
+    The latest pull time per day is joined back by broadcast: it has one row per calendar day,
+    however many lines there are.
     """
     latest = df.groupBy(day).agg(F.max("pulled_at").alias("_latest"))
-    return (df.join(broadcast_small(latest), day)
+    return (df.join(F.broadcast(latest), day)
             .where(F.col("pulled_at") == F.col("_latest")).drop("_latest"))
 
 
-def replace_window(target: DataFrame, batch: DataFrame, window: Column) -> DataFrame:
-    """Next state of a table: rows outside ``window`` kept, the batch added."""
-    return target.where(~F.coalesce(window, F.lit(False))).unionByName(batch)
-
-
 LTV_COLUMNS = ["ltr_12m", "costs_12m", "ltv_12m"]
 
 
@@ -86,6 +75,12 @@ def refresh_ltv(attribution: DataFrame, user_ltv: DataFrame, as_of: dt.date,
     return out.select(*attribution.columns)
 
 
+def awaits_names() -> Column:
+    """Whether a first-visit row has a campaign ID but no account name, on an engine with a dimension."""
+    return F.coalesce(F.col("campaign_id").isNotNull() & F.col("account_name").isNull()
+                      & F.col("engine").isin("google", "bing"), F.lit(False))
+
+
 def backfill_names(attribution: DataFrame, elements: DataFrame, since: dt.date) -> DataFrame:
     """Retry the ad-group name lookup on first-visit rows missing their account name.
 
@@ -93,15 +88,10 @@ def backfill_names(attribution: DataFrame, elements: DataFrame, since: dt.date)
     on or after ``since``, take all three names from the dimension (NULLs when
     it still misses). Other rows are unchanged.
     """
-    names = prefixed(adgroup_lookup(elements), "_dim_", ["engine", "campaign_id", "adgroup_id"])
-    joined = attribution.join(broadcast_small(names), ["engine", "campaign_id", "adgroup_id"],
-                              "left")
-    retry = (F.col("campaign_id").isNotNull() & F.col("account_name").isNull()
-             & F.col("engine").isin("google", "bing")
-             & (F.col("first_successful_payment_transferred")
-                >= F.lit(dt.datetime.combine(since, dt.time())).cast("timestamp_ntz")))
-    retry = F.coalesce(retry, F.lit(False))
-    out = joined
-    for c in ["account_name", "campaign_name", "adgroup_name"]:
-        out = out.withColumn(c, F.when(retry, F.col("_dim_" + c)).otherwise(F.col(c)))
-    return out.select(*attribution.columns)
+    joined = join_ids(attribution, prefixed(adgroup_lookup(elements), "_dim_", []), "_dim_",
+                      ["engine", "campaign_id", "adgroup_id"])
+    retry = awaits_names() & F.coalesce(
+        F.col("first_successful_payment_transferred")
+        >= F.lit(dt.datetime.combine(since, dt.time())).cast("timestamp_ntz"), F.lit(False))
+    names = {c: F.when(retry, F.col("_dim_" + c)).otherwise(F.col(c)) for c in ("account_name", "campaign_name", "adgroup_name")}
+    return joined.withColumns(names).select(*attribution.columns)

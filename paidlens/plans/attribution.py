@@ -41,15 +41,14 @@ from paidlens.operators.filters import (
 from paidlens.operators.lookups import (
     adgroup_lookup,
     app_campaign_lookup,
-    broadcast_small,
     creative_lookup,
     first_true,
+    join_ids,
     prefixed,
 )
 from paidlens.operators.restatement import ltv_model_rows
 
 
-
 def _null_long() -> Column:
     return F.lit(None).cast("long")
 
@@ -184,13 +183,10 @@ def name_first_visits(parsed: DataFrame, elements: DataFrame,
     creative lookup when the creative ID is present; else NULL.
     """
     rules = rules or AppRules()
-    by_adgroup = prefixed(adgroup_lookup(elements), "_ag_", ["engine", "campaign_id",
-                                                             "adgroup_id"])
-    by_creative = prefixed(creative_lookup(elements), "_cr_", ["engine"]).withColumnRenamed(
-        "_cr_ad_id", "creative_id")
-    joined = (parsed.join(broadcast_small(by_adgroup), ["engine", "campaign_id", "adgroup_id"],
-                          "left")
-              .join(broadcast_small(by_creative), ["engine", "creative_id"], "left"))
+    by_adgroup = prefixed(adgroup_lookup(elements), "_ag_", [])
+    by_creative = prefixed(creative_lookup(elements), "_cr_", []).withColumnRenamed("_cr_ad_id", "_cr_creative_id")
+    joined = join_ids(parsed, by_adgroup, "_ag_", ["engine", "campaign_id", "adgroup_id"])
+    joined = join_ids(joined, by_creative, "_cr_", ["engine", "creative_id"])
     engine = F.col("engine")
     searched = engine.isin("google", "bing")
     cid, agid, crid = F.col("campaign_id"), F.col("adgroup_id"), F.col("creative_id")
@@ -236,12 +232,6 @@ def attribute_first_visit(visits: DataFrame, elements: DataFrame, as_of: dt.date
     return name_first_visits(parsed, elements, rules).select(*V1_COLUMNS)
 
 
-def v1_window(as_of: dt.date, days: int = 9) -> Column:
-    """Stored first-visit rows that a run at ``as_of`` replaces: payment days T-9..T-1."""
-    return payment_days("first_successful_payment_transferred",
-                        as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1))
-
-
 TOUCH_COLUMNS = ["user_id", "source", "content", "engine", "campaign_id", "adgroup_id",
                  "first_paid_touch", "even_weights", "first_team_touch"]
 
@@ -304,13 +294,11 @@ def attribute_journey(touches: DataFrame, profiles: DataFrame, user_ltv: DataFra
         "user_id", F.col("transfer_date").alias("first_successful_payment_transferred"),
         "creation_platform", "profile_country", business_flag("profile_type").alias("business"))
     ltv = ltv_model_rows(user_ltv).withColumnRenamed("id_user", "user_id")
-    by_adgroup = prefixed(adgroup_lookup(elements), "_ag_", ["engine", "campaign_id",
-                                                             "adgroup_id"])
-    by_app = prefixed(app_campaign_lookup(app_elements), "_app_", ["campaign_id"])
-    joined = (parsed.join(payers, "user_id")
-              .join(ltv, "user_id", "left")
-              .join(broadcast_small(by_adgroup), ["engine", "campaign_id", "adgroup_id"], "left")
-              .join(broadcast_small(by_app), "campaign_id", "left"))
+    by_adgroup = prefixed(adgroup_lookup(elements), "_ag_", [])
+    by_app = prefixed(app_campaign_lookup(app_elements), "_app_", [])
+    joined = parsed.join(payers, "user_id").join(ltv, "user_id", "left")
+    joined = join_ids(joined, by_adgroup, "_ag_", ["engine", "campaign_id", "adgroup_id"])
+    joined = join_ids(joined, by_app, "_app_", ["campaign_id"])
     engine = F.col("engine")
     quora = _is_true(engine == "quora")
     app = _is_true(contains_ci("source", "uac"))

@@ -9,6 +9,8 @@ same "latest pull wins" rule is applied to old and new rows together.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,7 @@ from pyspark.sql import types as T
 from paidlens.operators.lookups import convert_currency, geo_iso_lookup
 from paidlens.operators.restatement import latest_pull_per_day, latest_pull_per_key
 from paidlens.plans import feeds
-from paidlens.sources.sinks import read_or_empty, replace_partitions, table_exists
+from paidlens.sources.store import StoredTable, table_schema
 
 SPEND_KEY = ["engine", "day", "campaign_id", "adgroup_id", "device"]
 
@@ -60,53 +62,100 @@ def load_adgroup_performance(perf_report: DataFrame, rates: DataFrame) -> DataFr
     return spend_fact(feeds.spend_rows(perf_report), rates)
 
 
+def spend_table(spark: SparkSession, path: str) -> StoredTable:
+    """The stored spend fact at ``path``."""
+    return StoredTable(spark, path, SPEND_STORED_SCHEMA)
+
+
 def merge_spend_batch(spark: SparkSession, fact_path: str, staged: DataFrame,
-                      rates: DataFrame) -> None:
+                      rates: DataFrame, batch: str | None = None) -> None:
     """Fold staged spend rows into the stored fact at ``fact_path``.
 
     Only the days present in the batch are rewritten; within them the
     latest pull per key wins across stored and new rows. Loading the same
-    batch twice changes nothing. An empty batch writes nothing.
+    batch twice changes nothing, and one whose name is known is not even read.
     """
-    batch = convert_currency(staged, rates, "cost", "cost_gbp").select(
-        *SPEND_STORED_SCHEMA.fieldNames())
-    first_load = not table_exists(spark, fact_path)
-    if first_load:
-        both = batch
-    else:
-        stored = read_or_empty(spark, fact_path, SPEND_STORED_SCHEMA)
-        touched = stored.join(batch.select("day").distinct(), "day", "left_semi")
-        both = touched.select(*SPEND_STORED_SCHEMA.fieldNames()).unionByName(batch)
-    merged = latest_pull_per_key(both, SPEND_KEY).select(*SPEND_STORED_SCHEMA.fieldNames())
-    replace_partitions(merged, fact_path, ["day"], reads_target=not first_load)
+    merge_spend_rows(spend_table(spark, fact_path), spend_rows_in_gbp(staged, rates), batch)
+
+
+def spend_rows_in_gbp(staged: DataFrame, rates: DataFrame) -> DataFrame:
+    return convert_currency(staged, rates, "cost", "cost_gbp").select(*SPEND_STORED_SCHEMA.fieldNames())
+
+
+def merge_spend_rows(table: StoredTable, rows: DataFrame, batch: str | None = None) -> None:
+    held = table.version()
+    if batch is not None and batch in held.batches:
+        return
+    if held.days:
+        days = [row["day"] for row in rows.select("day").distinct().collect()]  # at most one per calendar day
+        rows = table.read(days).union(rows)
+    table.replace(latest_pull_per_key(rows, SPEND_KEY), batch=batch)
 
 
 def read_spend_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The stored spend fact with its public columns."""
-    return spark.read.schema(SPEND_STORED_SCHEMA).parquet(fact_path).select(
-        *SPEND_FACT_COLUMNS)
+    return spend_table(spark, fact_path).read().select(*SPEND_FACT_COLUMNS)
 
 
 SLOT_FACT_COLUMNS = ["day", "account", "campaign", "adgroup", "campaign_id", "adgroup_id",
                      "device", "engine", "slot", "impressions", "clicks", "cost_gbp",
                      "conversions", "position"]
 
+# Stored slot and quality facts: the fact columns plus the pull that each day comes from.
+SLOT_STORED_SCHEMA = table_schema(
+    "day date, account string, campaign string, adgroup string, campaign_id long, adgroup_id long, device string, "
+    "engine string, slot string, impressions long, clicks long, cost_gbp decimal(30,12), conversions decimal(12,2), "
+    "position decimal(20,1), pulled_at timestamp_ntz")
+QUALITY_STORED_SCHEMA = table_schema(
+    "day date, account string, campaign string, adgroup string, campaign_id long, adgroup_id long, device string, "
+    "engine string, impressions long, wqs long, pulled_at timestamp_ntz")
+
+
+def slot_fact_rows(lines: DataFrame, rates: DataFrame | Decimal | None) -> DataFrame:
+    """Slot fact rows of typed lines with the pull they come from: for each day, the latest one that holds it."""
+    rolled = feeds.rollup_slot(latest_pull_per_day(feeds.dedupe_lines(lines)), F.max("pulled_at").alias("pulled_at"))
+    return convert_currency(rolled, rates, "cost", "cost_gbp").select(*SLOT_STORED_SCHEMA.fieldNames())
+
 
 def load_slot_performance(slot_report: DataFrame, rates: DataFrame) -> DataFrame:
     """The slot fact: for each day, the slot roll-up of the latest pull holding it, in GBP."""
-    lines = latest_pull_per_day(feeds.dedupe_lines(feeds.slot_lines(slot_report)))
-    rolled = feeds.rollup_slot(lines)
-    return convert_currency(rolled, rates, "cost", "cost_gbp").select(*SLOT_FACT_COLUMNS)
+    return slot_fact_rows(feeds.slot_lines(slot_report), rates).select(*SLOT_FACT_COLUMNS)
 
 
 QUALITY_FACT_COLUMNS = ["day", "account", "campaign", "adgroup", "campaign_id", "adgroup_id",
                         "device", "engine", "impressions", "wqs"]
 
 
+def quality_fact_rows(lines: DataFrame) -> DataFrame:
+    """Quality fact rows of typed lines with the pull they come from: for each day, the latest one that holds it."""
+    return feeds.rollup_quality(latest_pull_per_day(feeds.dedupe_lines(lines)), F.max("pulled_at").alias("pulled_at")).select(*QUALITY_STORED_SCHEMA.fieldNames())
+
+
 def load_quality(keyword_report: DataFrame) -> DataFrame:
     """The quality fact: for each day, the roll-up of the latest keyword pull holding it."""
-    lines = latest_pull_per_day(feeds.dedupe_lines(feeds.keyword_lines(keyword_report)))
-    return feeds.rollup_quality(lines).select(*QUALITY_FACT_COLUMNS)
+    return quality_fact_rows(feeds.keyword_lines(keyword_report)).select(*QUALITY_FACT_COLUMNS)
+
+
+def latest_pulls(rows: DataFrame) -> dict:
+    """The pull time of each day; at most one row per calendar day."""
+    return dict(tuple(row) for row in rows.groupBy("day").agg(F.max("pulled_at")).collect())
+
+
+def merge_newer_days(table: StoredTable, rows: DataFrame, batch: str | None = None) -> None:
+    """Replace the stored days of which ``rows`` hold a pull that is as late or later.
+
+    So batches may arrive in any order and more than once. All lines of a pull come in one batch.
+    """
+    held = table.version()
+    if batch is not None and batch in held.batches:
+        return
+    days, rows = None, rows.persist()
+    if held.days:
+        new = latest_pulls(rows)
+        stored = latest_pulls(table.read(new))
+        days = [day for day, pulled_at in new.items() if day not in stored or stored[day] <= pulled_at]
+    table.replace(rows if days is None else rows.where(F.col("day").isin(days)), days, batch)
+    rows.unpersist()
 
 
 GEO_FACT_COLUMNS = ["report_date", "month", "code2", "code3", "account", "campaign", "adgroup",

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paidlens.functions.classify import slot_bucket, standardize_device
@@ -194,11 +194,11 @@ def slot_lines(slot_report: DataFrame) -> DataFrame:
     return typed.where(F.col("impressions") > 0)
 
 
-def rollup_slot(lines: DataFrame) -> DataFrame:
+def rollup_slot(lines: DataFrame, *more: Column) -> DataFrame:
     """Top versus other placements per ad group, day and device.
 
     Groups with a NULL key drop. ``position`` is the impression-weighted
-    position, left undivided so that it stays additive.
+    position, left undivided so that it stays additive. ``more`` are further aggregates.
     """
     keyed = lines.dropna(how="any", subset=SLOT_KEYS)
     return keyed.groupBy(*SLOT_KEYS).agg(
@@ -207,7 +207,7 @@ def rollup_slot(lines: DataFrame) -> DataFrame:
         F.sum("conversions").cast("decimal(12,2)").alias("conversions"),
         F.sum("cost").cast("decimal(18,6)").alias("cost"),
         F.sum(F.col("avg_pos") * F.col("impressions")).cast("decimal(20,1)").alias("position"),
-    )
+        *more)
 
 
 def slot_feed(slot_report: DataFrame) -> DataFrame:
@@ -233,17 +233,17 @@ def keyword_lines(keyword_report: DataFrame) -> DataFrame:
     return typed.where(F.col("impressions") > 0)
 
 
-def rollup_quality(lines: DataFrame) -> DataFrame:
+def rollup_quality(lines: DataFrame, *more: Column) -> DataFrame:
     """Keyword lines up to ad group, day and device: impressions and ``wqs``.
 
     ``wqs`` is quality score x impressions, left undivided. Groups with a
-    NULL key drop.
+    NULL key drop. ``more`` are further aggregates.
     """
     keyed = lines.dropna(how="any", subset=QUALITY_KEYS)
     return keyed.groupBy(*QUALITY_KEYS).agg(
         F.sum("impressions").alias("impressions"),
         F.sum(F.col("quality_score") * F.col("impressions")).cast("long").alias("wqs"),
-    )
+        *more)
 
 
 def quality_feed(keyword_report: DataFrame) -> DataFrame:

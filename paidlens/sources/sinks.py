@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as that system knows it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a table folder has been written at ``path``."""
-    return _exists(spark, path)
+    fs, place = file_system(spark, path)
+    return fs.exists(place)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from paidlens.analytics import engine_totals
 from paidlens.plans import attribution, facts, feeds
-from paidlens.sources.sinks import read_or_empty, replace_partitions, table_exists
+from paidlens.sources.sinks import table_exists
+from paidlens.sources.store import StoredTable
 
 PERF_REPORT_SCHEMA = T.StructType(
     [T.StructField("line_no", T.LongType()), T.StructField("pulled_at", T.TimestampNTZType()),
@@ -58,17 +59,21 @@ def drain_spend_files(spark: SparkSession, landing: str, rates: DataFrame, fact_
     """Fold newly landed export files into the spend fact, batch by batch.
 
     Each micro-batch is merged with ``facts.merge_spend_batch`` (latest pull
-    per key wins, rewriting only the days the batch touches). With
-    ``totals_path``, the daily engine totals of the touched days are
-    recomputed from the fact and replaced as well.
+    per key wins, rewriting only the days the batch touches). The fact lists the
+    batches it has taken in, so one that is replayed after a stop isn't worked
+    through again. With ``totals_path``, the daily engine totals of the touched days
+    are recomputed from the fact and replaced as well.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
+        name = f"{checkpoint} {batch_id}"
+        batch = batch.persist()
         staged = feeds.spend_rows(batch)
-        facts.merge_spend_batch(spark, fact_path, staged, rates)
-        if totals_path is not None and table_exists(spark, fact_path):
-            days = staged.select("day").distinct()
-            fact = facts.read_spend_fact(spark, fact_path).join(days, "day", "left_semi")
-            replace_partitions(engine_totals(fact), totals_path, ["day"])
+        facts.merge_spend_batch(spark, fact_path, staged, rates, name)
+        if totals_path is not None:
+            days = [row["day"] for row in staged.select("day").distinct().collect()]  # at most one per calendar day
+            fact = facts.spend_table(spark, fact_path).read(days)
+            totals_table(spark, totals_path).replace(engine_totals(fact), days, name)
+        batch.unpersist()
 
     _run(export_file_stream(spark, landing, files_per_batch).writeStream.foreachBatch(apply),
          checkpoint)
@@ -78,8 +83,7 @@ def report_staging_stream(spark: SparkSession, landing: str, rates: DataFrame, f
                           checkpoint: str) -> DataFrame:
     """Drain landed ad-group export files into the spend fact; returns the fact."""
     drain_spend_files(spark, landing, rates, fact_path, checkpoint)
-    return read_or_empty(spark, fact_path, facts.SPEND_STORED_SCHEMA).select(
-        *facts.SPEND_FACT_COLUMNS)
+    return facts.read_spend_fact(spark, fact_path)
 
 
 TOTALS_SCHEMA = T.StructType([
@@ -88,11 +92,15 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("cost_gbp", T.DecimalType(38, 12)), T.StructField("day", T.DateType())])
 
 
+def totals_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, TOTALS_SCHEMA)
+
+
 def live_spend_stream(spark: SparkSession, landing: str, rates: DataFrame, fact_path: str,
                       totals_path: str, checkpoint: str) -> DataFrame:
     """Keep daily spend per engine current as export files stream in; returns the totals."""
     drain_spend_files(spark, landing, rates, fact_path, checkpoint, totals_path)
-    return read_or_empty(spark, totals_path, TOTALS_SCHEMA).select(
+    return totals_table(spark, totals_path).read().select(
         "day", "engine", "impressions", "clicks", "conversions", "cost_gbp")
 
 
