@@ -26,6 +26,7 @@ from paidlens.plans.runs import (
     replay_journey_runs,
 )
 from paidlens.session import apply_job_conf, fresh_folder
+from paidlens.sources.exports import read_exports
 from paidlens.sources.sinks import replace_partitions, replace_table
 from paidlens.sources.tables import Tables
 from paidlens.warehouse import Warehouse
@@ -87,6 +88,18 @@ def google_combined_feed(spark: SparkSession, tables_dir: str,
     return _written(spark, feeds.google_combined_feed(t.perf_report, as_of), name)
 
 
+def ingest_exports(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
+    """Read raw spend exports into clean staging rows, which keep their report and pull time.
+
+    ``files`` lists the files in ``folder``: ``file_name``, ``report`` and ``pulled_at``. A count that is not a number fails
+    the run.
+    """
+    apply_job_conf(spark)
+    lines = read_exports(spark, files, folder, feeds.BING_FIELDS)
+    rows = feeds.dedupe_lines(feeds.spend_rows(lines, exclude_managers=False))
+    return _written(spark, rows.select("file_name", "line_no", "report", "pulled_at", *feeds.SPEND_COLUMNS[2:]), "staging-spend")
+
+
 def slot_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roll the slot export up into the slot staging folder."""
     t = _tables(spark, tables_dir)

@@ -50,13 +50,15 @@ def _report(perf_report: DataFrame, report: str) -> DataFrame:
     return perf_report.where(F.col("report") == report)
 
 
-def _spend_row(day, adgroup, adgroup_id, device, conversions, cost, engine, share):
+def _spend_row(day, adgroup, adgroup_id, device, conversions, cost, engine, share, kept=True):
+    def count(name: str) -> Column:  # Spark may check it before banner lines are dropped; these must not fail
+        return F.when(F.lit(kept) if kept is True else kept, require_whole_number(name, name)).alias(name)
+
     return [F.col("report"),
         F.col("file_name"), F.col("line_no"), day.alias("day"), F.col("account"),
         F.col("campaign"), adgroup.alias("adgroup"), digits_to_long("campaign_id").alias(
             "campaign_id"), adgroup_id.alias("adgroup_id"), device.alias("device"),
-        require_whole_number("impressions", "impressions").alias("impressions"),
-        require_whole_number("clicks", "clicks").alias("clicks"),
+        count("impressions"), count("clicks"),
         to_decimal("avg_pos", 4, 1).alias("avg_pos"), conversions.alias("conversions"),
         cost.alias("cost"), F.col("currency"), F.lit(engine).alias("engine"),
         share.alias("impression_share"), F.col("pulled_at"),
@@ -166,7 +168,7 @@ def spend_rows(perf_report: DataFrame, exclude_managers: bool = True) -> DataFra
         F.when(bing, units("cost")).otherwise(micros_to_units("cost")),
         "google",
         F.when(bing, to_decimal("impression_share", 5, 4))
-        .otherwise(F.lit(None).cast("decimal(5,4)"))))
+        .otherwise(F.lit(None).cast("decimal(5,4)")), kept))
     rows = rows.withColumn("engine", F.when(bing, "bing").otherwise("google"))
     rows = rows.where(F.col("impressions") > 0)
     if not exclude_managers:

@@ -11,13 +11,11 @@ from paidlens.sources.sinks import (
 from paidlens.sources.tables import (
     Tables,
     read_lookup_csv,
-    read_preamble_report,
-    read_stacked_report,
     scan_table,
 )
 
 __all__ = [
-    "Tables", "append_table", "read_lookup_csv", "read_or_empty", "read_preamble_report",
-    "read_stacked_report", "replace_partitions", "replace_table", "scan_table", "table_exists",
+    "Tables", "append_table", "read_lookup_csv", "read_or_empty",
+    "replace_partitions", "replace_table", "scan_table", "table_exists",
     "write_report_csv",
 ]

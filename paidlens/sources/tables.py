@@ -50,72 +50,6 @@ def all_text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-# Field order of each raw export layout, as the ad platforms write them.
-GOOGLE_ADGROUP_FIELDS = ["day", "account", "campaign", "adgroup", "campaign_id", "adgroup_id",
-                         "device", "impressions", "clicks", "avg_pos", "conversions", "cost",
-                         "currency", "impression_share"]
-GOOGLE_APP_FIELDS = ["day", "account", "campaign", "campaign_id", "device", "impressions",
-                     "clicks", "avg_pos", "conversions", "cost", "currency", "impression_share"]
-BING_ADGROUP_FIELDS = GOOGLE_ADGROUP_FIELDS
-SLOT_FIELDS = ["day", "account", "campaign", "adgroup", "campaign_id", "adgroup_id", "device",
-               "impressions", "clicks", "avg_pos", "conversions", "cost_micros", "currency", "slot"]
-KEYWORD_FIELDS = ["day", "account", "campaign", "adgroup", "keyword", "campaign_id", "adgroup_id",
-                  "device", "impressions", "quality_score", "has_quality_score", "status"]
-GEO_FIELDS = ["month", "country_id", "account", "campaign", "adgroup", "campaign_id",
-              "adgroup_id", "clicks", "conversions", "cost_micros", "currency"]
-GOOGLE_ELEMENT_FIELDS = ["account", "campaign", "adgroup", "campaign_id", "adgroup_id", "ad_id",
-                         "adgroup_status"]
-BING_ELEMENT_FIELDS = ["account", "campaign", "adgroup", "campaign_id", "adgroup_id", "ad_id",
-                       "spend"]
-APP_ELEMENT_FIELDS = ["account", "campaign", "campaign_id", "clicks"]
-
-LAYOUTS = {
-    "google_adgroup": GOOGLE_ADGROUP_FIELDS,
-    "google_app": GOOGLE_APP_FIELDS,
-    "bing_adgroup": BING_ADGROUP_FIELDS,
-    "slot": SLOT_FIELDS,
-    "keyword": KEYWORD_FIELDS,
-    "geo": GEO_FIELDS,
-    "google_elements": GOOGLE_ELEMENT_FIELDS,
-    "bing_elements": BING_ELEMENT_FIELDS,
-    "app_elements": APP_ELEMENT_FIELDS,
-}
-
-
-def _read_lines(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    fields = LAYOUTS[layout]
-    return (spark.read.schema(all_text_schema(fields))
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .option("multiLine", "false")
-            .csv(path)
-            .withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1)))
-
-
-def read_stacked_report(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    """Read Google exports that stack one block per account in one CSV.
-
-    Title, header and ``Total`` lines come through as rows; the feed filters
-    (``keep_dated_rows``, ``drop_banner_rows``) remove them. Short lines pad
-    with NULL. A ``file_name`` column records where each line came from.
-    """
-    return _read_lines(spark, path, layout)
-
-
-def read_preamble_report(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    """Read Bing exports: a quoted preamble, a header, data and a footer.
-
-    Preamble and footer lines have one field, so the NULL test of
-    ``drop_incomplete_rows`` removes them; the header is dropped by value.
-    """
-    from pyspark.sql import functions as F
-
-    df = _read_lines(spark, path, layout)
-    return df.where(~F.coalesce(F.col(LAYOUTS[layout][0]) == "Day", F.lit(False)))
-
-
 def read_lookup_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an ordinary headed CSV (code tables, cleaned reports)."""
     return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
