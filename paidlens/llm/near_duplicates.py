@@ -3,14 +3,14 @@
 A document is a bag of five-word shingles. A shingle weighs its count times the mean inverse
 document frequency of its words. Improved consistent weighted sampling draws samples from the
 bag that two documents share with the probability of their weighted Jaccard similarity. Texts
-that share a band of samples with another are candidates. Candidates as similar as wanted always
-have one of their rarest shingles in common, so each of these has a group of texts, and pairs come
-from there. Every pair is verified by the exact weighted Jaccard similarity of the whole texts, and
-linked documents form classes.
-
-Equal texts are one node from the start, however many copies there are. Large groups of near copies
-are first joined by way of one text each, which takes as many comparisons as there are texts. Then
-all pairs of a group that are still in different classes are compared, whoever joined before.
+that share a band of samples are a group, and the exact weighted Jaccard similarity of the whole
+texts decides which of a group are linked. Linked documents form classes.
+
+Equal texts are one node from the start, however many copies there are. Groups are compared in three
+passes: each text within a part of its largest group; then one text of each class that is left in a group;
+and last all texts of the groups that still hold several classes, if those are more than were compared.
+A task gets whole texts of a group and reports only links that join classes, so nothing grows with
+the number of pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -33,10 +33,6 @@ BANDS, BAND_SAMPLES = 16, 4
 DRAWS = 1 << 16
 #: Texts of about so many letters are compared at once.
 CELL_LETTERS = 8_000_000
-#: Texts are joined by way of one text of their group again while this share of the comparisons finds a link.
-WORTH_JOINING = 0.1
-#: Sums of weights in another order may differ by this share.
-ROUNDING = 1e-6
 #: Words in more documents than this share (5 %) weigh less, down to half; see ``common_words``.
 COMMON_SHARE = float(np.exp(-3))
 
@@ -154,38 +150,6 @@ def band_keys(text: str, common: tuple[np.ndarray, np.ndarray]) -> Column:
     return keys(text)
 
 
-def rare_shingle_groups(texts: DataFrame, common: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
-    """``key``, ``node``, ``total`` and ``reach``: the texts that have a shingle among their rarest.
-
-    ``total`` is the weight of a text, ``reach`` that of its shingles which other texts have too.
-
-    Two texts of similarity ``threshold`` share at least that part of the weight of each. So with the
-    shingles of both in one order, the first that they share has at most the other part before it.
-    The order goes from rare to common, which keeps groups small; a shingle of one text needs no group.
-    """
-
-    def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for block in text_blocks(batch.column(1), lower=True):
-                row, shingle, weight = shingles(block, common)
-                node = batch.column(0).slice(at, block.rows).to_numpy(zero_copy_only=False)
-                total = np.bincount(row, weight, block.rows)
-                at += block.rows
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(node[row]), pa.array(total[row]), pa.array(shingle.view(np.int64)), pa.array(weight)],
-                    ["node", "total", "key", "weight"])
-
-    entries = texts.select("node", "text").mapInArrow(bags, "node long, total double, key long, weight float")
-    repeated = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    order = Window.partitionBy("node").orderBy("n", "key")
-    shared = entries.join(repeated, "key").withColumns({
-        "to_here": F.sum(F.col("weight").cast("double")).over(order),
-        "reach": F.sum(F.col("weight").cast("double")).over(Window.partitionBy("node"))})
-    before = F.col("total") - F.col("reach") + F.col("to_here") - F.col("weight")
-    return shared.where(before <= (1 - threshold + ROUNDING) * F.col("total")).select("key", "node", "total", "reach")
-
-
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node that it is linked to over any number of links.
 
@@ -216,49 +180,79 @@ def place(groups: DataFrame, roots: DataFrame | None) -> DataFrame:
     return groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def verified(pairs: DataFrame, pool: DataFrame, common: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
-    """Those of the pairs ``a`` and ``b`` whose texts in ``pool`` have a weighted Jaccard similarity of ``threshold``.
+def join_texts(texts: list[tuple[np.ndarray, np.ndarray]], group: np.ndarray, own: np.ndarray,
+               threshold: float) -> list[tuple[int, int]]:
+    """The links that join different groups among ``texts``, given as numbers of shingles and their weights.
 
-    That is shared weight by joint weight. Texts are dealt to shares, and a pair belongs to the cell of
-    its two shares. So where most texts of a large group are paired, each is sent once to a cell, not to each pair.
+    ``own`` is a table by shingle, all zero. A text of the first one's group needs no look of its own: any text that is
+    still outside is compared with all others.
+    """
+    shingle, weight = (np.concatenate(part) for part in zip(*texts))
+    starts = np.cumsum([0, *(len(s) for s, _ in texts[:-1])])
+    total, links = np.add.reduceat(weight, starts), []
+    for k, (mine, weights) in enumerate(texts):
+        if (k and group[k] == group[0]) or (group == group[k]).all():
+            continue
+        own[mine] = weights
+        shared = np.add.reduceat(np.minimum(own[shingle], weight), starts)
+        own[mine] = 0
+        for other in np.flatnonzero((shared >= threshold * (total[k] + total - shared)) & (group != group[k])):
+            if group[other] != group[k]:
+                links.append((k, other))
+                group[group == group[other]] = group[k]
+    return links
+
+
+def joining_links(members: DataFrame, pool: DataFrame, common: tuple[np.ndarray, np.ndarray], threshold: float,
+                  across: bool = True) -> DataFrame:
+    """Links ``a`` and ``b`` between texts of different ``root`` that share a ``key``.
+
+    ``members`` has ``key``, ``node``, ``root`` and ``letters``. Texts of a large group are dealt to shares of about
+    half a cell; each pair of shares is compared, or each share only with itself unless ``across``.
     """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         lists, at = [], 0
         for block in text_blocks(pa.array(rows["text"], pa.string()), lower=True):
             row, shingle, weight = shingles(block, common)
-            lists.append((row + at, shingle, weight.astype(float)))
+            lists.append((row + at, shingle, weight))
             at += block.rows
         row, shingle, weight = map(np.concatenate, zip(*lists))
         different, shingle = np.unique(shingle, return_inverse=True)
-        cuts = np.searchsorted(row, np.arange(len(rows) + 1))
-        total = np.bincount(row, weight, len(rows))
-        place_of = {node: k for k, node in enumerate(rows["node"])}
-        own, found = np.zeros(len(different)), []
-        for k, (node, partners) in enumerate(zip(rows["node"], rows["partners"])):
-            mine = slice(cuts[k], cuts[k + 1])
-            own[shingle[mine]] = weight[mine]
-            for partner in partners:
-                other = place_of[partner]
-                theirs = slice(cuts[other], cuts[other + 1])
-                shared = np.minimum(own[shingle[theirs]], weight[theirs]).sum()
-                if shared >= threshold * (total[k] + total[other] - shared):
-                    found.append((node, partner))
-            own[shingle[mine]] = 0
+        cuts, own, found = np.searchsorted(row, np.arange(len(rows) + 1)), np.zeros(len(different)), []
+        weight, cells = weight.astype(float), {}
+        for k, places in enumerate(rows["cells"]):
+            for place in places:
+                cells.setdefault(place["cell"], []).append((k, place["root"]))
+        nodes = rows["node"].to_numpy()
+        for texts in cells.values():
+            at, roots = np.array(texts).T
+            if len(at) > 1:
+                bags = [(shingle[cuts[k]:cuts[k + 1]], weight[cuts[k]:cuts[k + 1]]) for k in at]
+                found += [(nodes[at[a]], nodes[at[b]]) for a, b in join_texts(bags, roots, own, threshold)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    size = pool.agg(F.sum(F.length("text"))).first()[0] or 0
-    shares = 12 + size // CELL_LETTERS
-    cell = F.xxhash64(F.pmod("a", F.lit(shares)), F.pmod("b", F.lit(shares)))
-    sent = pairs.withColumn("cell", cell)
-    sent = (sent.select("cell", F.col("a").alias("node"), F.col("b").alias("partner"))
-            .union(sent.select("cell", "b", F.lit(None).cast("long")))
-            .groupBy("cell", "node").agg(F.collect_list("partner").alias("partners")).checkpoint())
-    # cells of few pairs go together, up to about the same size
-    parts = 256 + sent.count() * size // max(pool.count(), 1) // CELL_LETTERS
-    return (sent.join(pool, "node").withColumn("part", F.pmod("cell", F.lit(parts)))
-            .groupBy("part", "node").agg(F.flatten(F.collect_list("partners")).alias("partners"), F.first("text").alias("text"))
-            .groupBy("part").applyInPandas(compare, "a long, b long"))
+    sizes = members.groupBy("key").agg(F.expr(f"1 + sum(letters) div {CELL_LETTERS // 2}").alias("shares"))
+    share = F.pmod(F.xxhash64("node"), F.col("shares"))
+    others = F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)
+    if across:  # a share meets all others, and is compared with itself on the way
+        others = F.when(F.col("shares") == 1, others).otherwise(F.filter(others, lambda other: other != share))
+    else:
+        others = F.array(share)
+    dealt = (members.join(sizes, "key").withColumn("share", share).withColumn("other", F.explode(others))
+             .select("node", "root", "letters", F.xxhash64("key", F.least("share", "other"), F.greatest("share", "other")).alias("cell"))
+             .checkpoint())
+    parts = 24 + (dealt.agg(F.sum("letters")).first()[0] or 0) // CELL_LETTERS
+    sent = dealt.groupBy(F.pmod("cell", F.lit(parts)).alias("part"), "node").agg(F.collect_list(F.struct("cell", "root")).alias("cells"))
+    return sent.join(pool, "node").groupBy("part").applyInPandas(compare, "a long, b long")
+
+
+def mixed_groups(groups: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``groups`` that hold texts of several classes, with ``root``; of groups with equal texts only one."""
+    placed = place(groups, roots)
+    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"),
+                                      F.bit_xor(F.xxhash64("node")).alias("texts")).where("low != high")
+    return placed.join(mixed.groupBy("n", "texts").agg(F.min("key").alias("key")).select("key"), "key").checkpoint()
 
 
 def near_duplicate_classes(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text",
@@ -266,67 +260,46 @@ def near_duplicate_classes(docs: DataFrame, *, id_column: str = "doc_id", text:
     """One row per row of ``docs``: its id, ``row_text``, ``class_id``, ``n_links`` and ``kept``.
 
     ``class_id`` is the least id of the documents that a chain of links joins, where a link is a
-    weighted Jaccard similarity of ``threshold`` or more. ``n_links`` counts the verified links of
-    the row's text to different texts. ``kept`` marks the document that gives the class its id.
-    Null, empty and blank texts have no shingles; each kind of them is a class only with its equals.
-    Texts are known by a 64-bit hash, so among n different ones n * n / 2**65 are mistaken for another.
+    weighted Jaccard similarity of ``threshold`` or more. ``n_links`` counts those links of the row's text
+    by which its class was joined; others within a class are not looked for. ``kept`` marks the document that
+    gives the class its id. Null, empty and blank texts have no shingles; each kind of them is a class only with its
+    equals. Other columns don't matter. Texts are known by a 64-bit hash, so among n different ones n * n / 2**65 are
+    mistaken for another.
     """
     checkpoint_root(docs.sparkSession)
     node = F.xxhash64(text)
     texts = docs.select(node.alias("node"), F.col(text).alias("text"))
     common = common_words(texts)
     # copies have the same keys: one row of them is enough, and no text is shuffled for it
-    groups = texts.select("node", F.explode(band_keys("text", common)).alias("band")).distinct().checkpoint()
-    shared = groups.groupBy("band").count().where("count > 1").select("band")
-    groups = groups.join(shared, "band", "left_semi").checkpoint()
+    groups = texts.select("node", F.length("text").cast("long").alias("letters"), F.explode(band_keys("text", common)).alias("key"))
+    groups = groups.distinct().checkpoint()
+    shared = groups.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    groups = groups.join(shared, "key").checkpoint()
     candidates = groups.select("node").distinct().checkpoint()
     pool = texts.join(broadcast_if_few(candidates), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
 
-    groups = rare_shingle_groups(pool, common, threshold).checkpoint()
-    shared = groups.groupBy("key").count().where("count > 1").select("key")
-    groups = groups.join(shared, "key", "left_semi").checkpoint()
+    links = roots = None
 
-    links = seen = roots = None
-    left, joining = groups, True
-    while True:
-        if joining:  # each text with the first one of its group
-            first = left.groupBy("key").agg(F.min_by(F.struct("node", "total", "reach"), "node").alias("other"))
-            pairs = left.join(first, "key").where("node != other.node")
-        else:  # all texts of different classes; one of them at least is outside the group's largest class
-            placed = place(groups, roots)
-            largest = (placed.groupBy("key", "root").count().groupBy("key")
-                       .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("n")).where("n > 1"))
-            placed = placed.join(largest, "key")
-            others = placed.where("root != largest").select("key", F.struct("node", "total", "reach", "root").alias("other"))
-            pairs = placed.join(others, "key").where("root != other.root")
-        # similar texts share at least this part of their weights, and neither shares more than its reach
-        least = (threshold / (1 + threshold) - ROUNDING) * (F.col("total") + F.col("other.total"))
-        pairs = (pairs.where(F.least("reach", "other.reach") >= least)
-                 .select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b")).distinct())
-        if seen is not None:
-            pairs = pairs.join(seen, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        found = verified(pairs, pool, common, threshold).checkpoint()
-        seen = pairs if seen is None else seen.union(pairs)
-        n_found = found.count()
-        if n_found:
-            links = found if links is None else links.union(found)
-            roots = components(links)
-        if not joining:
-            break
-        # who is apart from the first of a group is joined with others like it, as long as that finds links
-        placed = place(left, roots)
-        of_first = placed.groupBy("key").agg(F.min_by("root", "node").alias("of_first"))
-        left = placed.join(of_first, "key").where("root != of_first").select("key", "node", "total", "reach").checkpoint()
-        joining = n_found > WORTH_JOINING * pairs.count()
+    def join(members: DataFrame, across: bool = True) -> None:
+        nonlocal links, roots
+        found = joining_links(members, pool, common, threshold, across).select(
+            F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+        links = found if links is None else links.union(found)
+        roots = components(links)
+
+    home = groups.groupBy("node", "letters").agg(F.max(F.struct("n", "key")).alias("largest"))
+    join(home.select("node", "letters", "largest.key", F.col("node").alias("root")), across=False)
+    groups = groups.drop("n")
+    mixed = mixed_groups(groups, roots)
+    join(mixed.groupBy("key", "root").agg(F.min(F.struct("node", "letters")).alias("one")).select("key", "root", "one.*"))
+    mixed = mixed_groups(mixed.drop("root"), roots)
+    several = mixed.groupBy("key").agg(F.count("*").alias("n"), F.countDistinct("root").alias("classes")).where("n > classes")
+    join(mixed.join(several.select("key"), "key"))
 
     keyed = docs.select(F.col(id_column).alias("id"), node.alias("node"))
-    if links is None:
-        keyed = keyed.withColumns({"root": F.col("node"), "n_links": F.lit(0).cast("long")})
-    else:
-        counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-        keyed = (keyed.join(roots.join(counts, "node", "full"), "node", "left")
-                 .withColumns({"root": F.coalesce("root", "node"), "n_links": F.coalesce("n_links", F.lit(0).cast("long"))}))
+    counts = links.distinct().select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    keyed = (keyed.join(roots.join(counts, "node", "full"), "node", "left")
+             .withColumns({"root": F.coalesce("root", "node"), "n_links": F.coalesce("n_links", F.lit(0).cast("long"))}))
     leads = keyed.groupBy("root").agg(F.min("id").alias("class_id"))
     return (keyed.join(leads, "root")
             .select(F.col("id").alias(id_column), F.col("node").alias("row_text"), "class_id", "n_links",

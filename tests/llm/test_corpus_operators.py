@@ -10,9 +10,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from paidlens.llm import near_duplicates
 from paidlens.llm.chat import PART_TYPE, format_conversations, read_turns, text_part
 from paidlens.llm.grading import grade_documents, train_grades
 from paidlens.llm.language import identify_languages, train_profiles
@@ -23,6 +25,7 @@ from paidlens.llm.repetition import quality_report
 from paidlens.llm.sentence_pieces import PieceCodec, encode_documents
 from paidlens.llm.spot_signatures import likeness, spot_signatures
 from paidlens.llm.url_rules import judge_urls
+from paidlens.llm.words import text_blocks
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "é é é", "### !!!", "word " * 3000, "x" * 50_000]
 
@@ -90,6 +93,30 @@ def test_near_duplicates_join_separate_edits_of_one_text(spark):
     assert {r["class_id"] for r in rows} == {0}
 
 
+@pytest.mark.parametrize("letters", [near_duplicates.CELL_LETTERS, 20_000])  # the second deals groups in shares
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, letters):
+    monkeypatch.setattr(near_duplicates, "CELL_LETTERS", letters)
+    pick, texts = random.Random(4), []
+    for k in range(150):  # edits of three texts, from hardly any to too many
+        words = prose(k % 3, 150).split()
+        for _ in range(pick.randint(0, 8)):
+            words[pick.randrange(150)] = f"edit{pick.randrange(10**6)}"
+        texts.append(" ".join(words))
+    docs = documents(spark, texts)
+    common = near_duplicates.common_words(docs)
+    row, shingle, weight = near_duplicates.shingles(next(text_blocks(pa.array(texts), lower=True)), common)
+    bags = [dict(zip(shingle[row == k].tolist(), weight[row == k].tolist())) for k in range(150)]
+    classes = list(range(150))
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags[:i]):
+            shared = sum(min(a[x], b[x]) for x in a.keys() & b.keys())
+            if shared >= 0.8 * (sum(a.values()) + sum(b.values()) - shared):
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    assert 3 < len(set(classes)) < 140
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()} == dict(enumerate(classes))
+
+
 def test_samples_tell_long_texts_apart():
     shingles = np.random.default_rng(1).integers(0, 1 << 64, 1_000_000, np.uint64)
     found = samples(np.repeat([0, 1], 500_000), shingles, np.full(len(shingles), 2, np.float32))
