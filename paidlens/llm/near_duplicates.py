@@ -20,11 +20,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from paidlens.llm.rows import broadcast_if_few
+from paidlens.llm.rows import broadcast_if_few, written
 from paidlens.llm.words import TextBlock, mix, text_blocks
 from paidlens.session import checkpoint_root
 
@@ -33,6 +33,8 @@ BANDS, BAND_SAMPLES = 16, 4
 DRAWS = 1 << 16
 #: Texts of about so many letters are compared at once.
 CELL_LETTERS = 8_000_000
+#: Links in one task when classes are joined.
+TASK_LINKS = 500_000
 #: Words in more documents than this share (5 %) weigh less, down to half; see ``common_words``.
 COMMON_SHARE = float(np.exp(-3))
 
@@ -157,16 +159,18 @@ def components(links: DataFrame) -> DataFrame:
     neighbours, so long chains shrink by half; each pass is checkpointed.
     """
     pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
-    state = None
+    tasks = 4 + pairs.count() // TASK_LINKS  # every task leaves files behind, and there are many passes
+    state, pairs = None, pairs.coalesce(tasks)
     while True:
-        both = pairs.union(pairs.select(F.col("b"), F.col("a")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        both = pairs.union(pairs.select(F.col("b"), F.col("a"))).coalesce(tasks)
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")).coalesce(tasks)
         # every larger neighbour, and the node itself, now point at the least of the neighbourhood
         moved = (both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .union(least.select("a", F.col("low").alias("b"))).where("a != b").distinct())
-        least = moved.groupBy("a").agg(F.min("b").alias("low"))
+                 .union(least.select("a", F.col("low").alias("b"))).where("a != b").coalesce(tasks).distinct().coalesce(tasks))
+        least = moved.groupBy("a").agg(F.min("b").alias("low")).coalesce(tasks)
         pairs = (moved.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .union(least.select("a", F.col("low").alias("b"))).where("a != b").distinct().checkpoint())
+                 .union(least.select("a", F.col("low").alias("b"))).where("a != b").coalesce(tasks).distinct()
+                 .coalesce(tasks).checkpoint())
         now = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == state:
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
@@ -241,7 +245,7 @@ def joining_links(members: DataFrame, pool: DataFrame, common: tuple[np.ndarray,
         others = F.array(share)
     dealt = (members.join(sizes, "key").withColumn("share", share).withColumn("other", F.explode(others))
              .select("node", "root", "letters", F.xxhash64("key", F.least("share", "other"), F.greatest("share", "other")).alias("cell"))
-             .checkpoint())
+             .transform(written))
     parts = 24 + (dealt.agg(F.sum("letters")).first()[0] or 0) // CELL_LETTERS
     sent = dealt.groupBy(F.pmod("cell", F.lit(parts)).alias("part"), "node").agg(F.collect_list(F.struct("cell", "root")).alias("cells"))
     return sent.join(pool, "node").groupBy("part").applyInPandas(compare, "a long, b long")
@@ -252,7 +256,7 @@ def mixed_groups(groups: DataFrame, roots: DataFrame | None) -> DataFrame:
     placed = place(groups, roots)
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"),
                                       F.bit_xor(F.xxhash64("node")).alias("texts")).where("low != high")
-    return placed.join(mixed.groupBy("n", "texts").agg(F.min("key").alias("key")).select("key"), "key").checkpoint()
+    return placed.join(mixed.groupBy("n", "texts").agg(F.min("key").alias("key")).select("key"), "key").transform(written)
 
 
 def near_duplicate_classes(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text",
@@ -272,11 +276,9 @@ def near_duplicate_classes(docs: DataFrame, *, id_column: str = "doc_id", text:
     common = common_words(texts)
     # copies have the same keys: one row of them is enough, and no text is shuffled for it
     groups = texts.select("node", F.length("text").cast("long").alias("letters"), F.explode(band_keys("text", common)).alias("key"))
-    groups = groups.distinct().checkpoint()
-    shared = groups.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    groups = groups.join(shared, "key").checkpoint()
+    groups = written(groups.distinct().withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1"))
     candidates = groups.select("node").distinct().checkpoint()
-    pool = texts.join(broadcast_if_few(candidates), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+    pool = written(texts.join(broadcast_if_few(candidates), "node", "left_semi").dropDuplicates(["node"]))
 
     links = roots = None
 

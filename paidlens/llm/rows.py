@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paidlens.session import checkpoint_root
+
 #: Rows of two numbers that may be broadcast: about 32 MB.
 BROADCAST_ROWS = 1_000_000
 
@@ -14,6 +18,13 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in the shared checkpoint folder; takes much less room than a checkpoint."""
+    path = f"{checkpoint_root(df.sparkSession)}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_row_key(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds ``row_text``, a hash of the text; with the id it tells rows apart even if ids repeat."""
     return docs.withColumn("row_text", F.xxhash64(text))
