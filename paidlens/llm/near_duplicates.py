@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_SAMPLES = 16, 4
 DRAWS = 1 << 16
 #: Texts of about so many letters are compared at once.
-CELL_LETTERS = 8_000_000
+CELL_LETTERS = 3_000_000
 #: Links in one task when classes are joined.
 TASK_LINKS = 500_000
 #: Words in more documents than this share (5 %) weigh less, down to half; see ``common_words``.
