@@ -11,70 +11,76 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from paidlens.llm.words import WordCodes, text_slices
 from paidlens.session import checkpoint_root
 
-WORDS_KEPT = 600_000
+PARTS_KEPT = 400_000
 PUNCTUATION = ".,;:!?#$%&*|"
 PIECES_TYPE = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>"
 
 
 @cache
-def word_encoder(path: str):
-    """A function from texts to their token ids as little-endian 32-bit numbers.
+def word_codes(path: str) -> WordCodes:
+    """Token ids by a tokenizer that drops white space and case, and parts letters from punctuation.
 
-    For tokenizers that drop white space and case, and part letters from punctuation: blanks and
-    line feeds separate words, and a word of letters is encoded in lower case and apart from the
-    punctuation behind it. What this process has encoded before needs no second encoding.
+    Blanks separate words. A word that is all letters, also as the tokenizer normalises it, is encoded
+    apart from the punctuation behind it.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
     tokenizer = Tokenizer.from_file(path)
+    sample = [x.ids for x in tokenizer.encode_batch(["One two,\nthree!", "one", "two", ",", "three", "!"], add_special_tokens=False)]
+    if sample[0] != sum(sample[1:], []):
+        raise ValueError(f"{path} keeps case or white space, or joins letters and punctuation")
     known: dict[str, bytes] = {}
 
     def parts(word: str) -> tuple[str, str]:
         letters = word.rstrip(PUNCTUATION)
-        if not letters.isalpha():
-            return word, ""
-        return letters.lower() if letters.isascii() else letters, word[len(letters):]
-
-    def encode(text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        if len(known) > WORDS_KEPT:
+        if letters.isascii():
+            return (letters.lower(), word[len(letters):]) if letters.isalpha() else (word, "")
+        if len(letters) < len(word) and tokenizer.normalizer.normalize_str(letters).isalpha():
+            return letters, word[len(letters):]
+        return word, ""
+
+    def code(words: list[str]) -> list[bytes]:
+        if len(known) > PARTS_KEPT:
             known.clear()
-        split = {word: parts(word) for word in set(words).difference(known)}
-        new = list({part for pair in split.values() for part in pair}.difference(known))
+        split = list(map(parts, words))
+        new = list({part for pair in split for part in pair}.difference(known))
         for part, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[part] = np.array(coded.ids, "<u4").tobytes()
-        for word, (letters, rest) in split.items():
-            known[word] = known[letters] + known[rest] if rest else known[letters]
-        return b"".join(map(known.__getitem__, words))
+            known[part] = np.array(coded.ids, "<i4").tobytes()
+        return [known[letters] + known[rest] for letters, rest in split]
 
-    return encode
+    return WordCodes(code)
 
 
 def token_pieces(text: str | Column, tokenizer_path: str, end_id: int, capacity: int) -> Column:
     """The pieces of each text: its ids and then ``end_id``, cut only where a piece is full."""
     end = end_id.to_bytes(4, "little")
 
+    def cut(texts: pa.Array) -> Iterator[list[dict]]:
+        for some in text_slices(texts):
+            ids, starts = word_codes(tokenizer_path).of(pc.replace_substring(some, "\n", " "))
+            for first, last in zip(starts.tolist(), starts[1:].tolist()):
+                coded = ids[first:last].tobytes() + end
+                yield [{"piece": k, "start": k * capacity, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
+                       for k, part in enumerate(coded[at:at + 4 * capacity] for at in range(0, len(coded), 4 * capacity))]
+
     @arrow_udf(PIECES_TYPE)
     def pieces(texts: pa.Array) -> pa.Array:
-        encode, out = word_encoder(tokenizer_path), []
-        for text in texts:
-            ids = encode(text.as_py() or "") + end
-            out.append([{"piece": k, "start": k * capacity, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
-                        for k, part in enumerate(ids[at:at + 4 * capacity] for at in range(0, len(ids), 4 * capacity))])
-        return pa.array(out, pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()),
-                                                 ("length", pa.int64()), ("ids_crc32", pa.int64())])))
+        return pa.array(cut(texts), pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()),
+                                                        ("length", pa.int64()), ("ids_crc32", pa.int64())])))
 
     return pieces(text)
 

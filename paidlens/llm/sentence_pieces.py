@@ -2,12 +2,14 @@
 
 The model file is read field by field and rebuilt: its normaliser, the mark for blanks, the
 pieces with their scores (unigram, or merges in order of score) and byte fallback. Each word is
-also encoded by ``sentencepiece`` itself when it is first seen, and the two must agree.
+also encoded by ``sentencepiece`` itself when it is first seen. Where the two differ, as they may on
+texts that spell out a control piece, its ids are kept and ``parity`` is false.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -15,14 +17,18 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from paidlens.llm.words import WordCodes, text_slices
+
 BLANK = "▁"
+BYTE_PIECE = re.compile("<0x[0-9A-F]{2}>")
+CODED = pa.struct([("ids", pa.list_(pa.int32())), ("parity", pa.bool_()), ("round_trip", pa.bool_())])
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED = 1, 2, 3, 4
 UNIGRAM, BPE = 1, 2
-WORDS_KEPT = 200_000
 
 
 def message_fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -109,11 +115,11 @@ def build_tokenizer(model: PieceModel):
 
 
 class PieceCodec:
-    """Encodes texts word by word, remembering the words of this process, and checks new ones.
+    """Encodes texts word by word, remembering the words of this process, and decodes ids.
 
-    Words can stand alone only if blanks are kept as they are; texts with blanks at an end or in a
-    row, and all texts of models that rewrite blanks or characters or have pieces that reach over blanks, are
-    encoded whole.
+    Words can stand alone only if blanks are kept as they are. Texts that hold the mark for blanks, or blanks
+    at an end or in a row, and all texts of models that rewrite blanks or characters or have pieces that
+    reach over blanks, are encoded whole.
     """
 
     def __init__(self, path: str, threads: int):
@@ -127,25 +133,57 @@ class PieceCodec:
         self.by_word = model.leading_blank and not (model.merge_blanks or model.character_map or over_blanks)
         self.own = SentencePieceProcessor(model_file=path)
         self.threads = threads
-        self.known: dict[str, bytes] = {}
+        self.words = WordCodes(self.code)
         self.differ: set[str] = set()
-
-    def learn(self, texts: list[str]) -> None:
-        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        for text, mine, theirs in zip(texts, coded, self.own.encode(texts, num_threads=self.threads)):
-            self.known[text] = np.array(mine.ids, "<i4").tobytes()
-            if mine.ids != theirs:
-                self.differ.add(text)
-
-    def encode(self, texts: list[str]) -> list[tuple[bytes, bool]]:
-        """Ids as little-endian 32-bit numbers, and whether both libraries agree on them."""
-        split = [text.split(" ") if self.by_word else [text] for text in texts]
-        split = [words if len(words) == 1 or all(words) else [text] for words, text in zip(split, texts)]
-        if len(self.known) > WORDS_KEPT:
-            self.known, self.differ = {}, set()
-        self.learn(list({word for words in split for word in words}.difference(self.known)))
-        return [(b"".join(map(self.known.__getitem__, words)), not self.differ or self.differ.isdisjoint(words))
-                for words in split]
+        said = [bytes([int(piece[3:5], 16)]) if model.byte_fallback and BYTE_PIECE.fullmatch(piece)
+                else piece.replace(BLANK, " ").encode() for piece, _, _ in model.pieces]
+        # the second half holds the pieces as they are at the start of a text
+        self.said = pa.array(said + [x.removeprefix(b" ") if model.leading_blank else x for x in said], pa.large_binary())
+
+    def code(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers; texts on which the libraries differ are noted."""
+        mine = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        theirs = self.own.encode(texts, num_threads=self.threads)
+        self.differ.update(text for text, a, b in zip(texts, mine, theirs) if a.ids != b)
+        return [np.array(ids, "<i4").tobytes() for ids in theirs]
+
+    def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The list of ids of each text, and whether both libraries agree on them."""
+        apart = pc.match_substring_regex(texts, f"^ | $|  |{BLANK}") if self.by_word else pa.repeat(True, len(texts))
+        apart = np.flatnonzero(apart.to_numpy(zero_copy_only=False))
+        whole = dict(zip(apart.tolist(), texts.take(pa.array(apart)).to_pylist()))
+        parts, lengths, agree = [], np.zeros(len(texts) + 1, np.int64), np.ones(len(texts), bool)
+        first = 0
+        for at in [*whole, len(texts)]:
+            if at > first:
+                ids, starts = self.words.of(texts.slice(first, at - first))
+                parts.append(ids)
+                lengths[first + 1:at + 1] = np.diff(starts)
+                if self.differ:
+                    agree[first:at] = [self.differ.isdisjoint(x.split(" ")) for x in texts.slice(first, at - first).to_pylist()]
+            if at in whole:
+                parts.append(np.frombuffer(self.code([whole[at]])[0], "<i4"))
+                lengths[at + 1] = len(parts[-1])
+                agree[at] = whole[at] not in self.differ
+                self.differ.discard(whole[at])
+            first = at + 1
+        ids = pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int32), pa.int32())
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), ids), pa.array(agree)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids, none of which is null."""
+        lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+        ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        ids[ends[:-1][lengths > 0]] += len(self.said) // 2
+        said = self.said.take(pa.array(ids))
+        _, where, data = said.buffers()
+        where = np.frombuffer(where, np.int64)[ends] if len(said) else np.zeros(len(ends), np.int64)
+        texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(where), data or pa.py_buffer(b"")])
+        try:
+            return texts.cast(pa.large_string())
+        except pa.ArrowInvalid:  # some ids are bytes that make no character
+            return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.large_string())
 
 
 @cache
@@ -153,41 +191,34 @@ def codec(path: str, threads: int) -> PieceCodec:
     return PieceCodec(path, threads)
 
 
-def encode_pieces(text: str | Column, model_path: str, threads: int = 2, batch: int = 256) -> Column:
-    """``ids`` of each text and ``parity``, whether sentencepiece gives the same; null counts as empty."""
+def encode_pieces(text: str | Column, model_path: str, threads: int = 2) -> Column:
+    """``ids`` of each text as sentencepiece gives them, ``parity``, whether the rebuilt model gives the same,
+    and ``round_trip``, whether the ids give the text back; null counts as empty."""
 
-    @arrow_udf("struct<ids: array<int>, parity: boolean>")
+    @arrow_udf("struct<ids: array<int>, parity: boolean, round_trip: boolean>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids, parity = [], []
-        for at in range(0, len(texts), batch):
-            for coded, agrees in codec(model_path, threads).encode([x or "" for x in texts[at:at + batch].to_pylist()]):
-                ids.append(coded)
-                parity.append(agrees)
-        offsets = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-        values = pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32())
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), values), pa.array(parity, pa.bool_())],
-                                          ["ids", "parity"])
+        own, out = codec(model_path, threads), []
+        for some in text_slices(texts):
+            ids, parity = own.encode(some)
+            out.append(pa.StructArray.from_arrays([ids, parity, pc.equal(own.decode(ids), some)], ["ids", "parity", "round_trip"]))
+        return pa.concat_arrays(out) if out else pa.array([], CODED)
 
     return encode(text)
 
 
-def decode_pieces(ids: str | Column, model_path: str, threads: int = 2, batch: int = 256) -> Column:
+def decode_pieces(ids: str | Column, model_path: str, threads: int = 2) -> Column:
     """The text of each list of ids; null gives an empty text."""
 
     @arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        out: list[str] = []
-        for at in range(0, len(lists), batch):
-            some = [x or [] for x in lists[at:at + batch].to_pylist()]
-            out += codec(model_path, threads).tokenizer.decode_batch(some, skip_special_tokens=False)
-        return pa.array(out, pa.string())
+        return codec(model_path, threads).decode(pc.fill_null(lists, [])).cast(pa.string())
 
     return decode(ids)
 
 
 def encode_documents(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``ids``, ``n_tokens``, ``parity`` and ``round_trip``: whether the ids give the text back."""
-    coded = docs.withColumn("coded", encode_pieces(text, model_path))
-    coded = coded.withColumns({"ids": F.col("coded.ids"), "parity": F.col("coded.parity")}).drop("coded")
-    same = decode_pieces("ids", model_path) == F.coalesce(text, F.lit(""))
-    return coded.withColumns({"n_tokens": F.size("ids"), "round_trip": same})
+    """``docs`` with ``ids``, ``n_tokens``, ``parity`` and ``round_trip``; columns of these names are replaced."""
+    coded = encode_pieces(text, model_path)
+    packed = docs.select(F.struct("*").alias("row"), coded.alias("coded"))
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name not in ("ids", "parity", "round_trip", "n_tokens")]
+    return packed.select(*kept, "coded.*", F.size("coded.ids").alias("n_tokens"))

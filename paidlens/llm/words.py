@@ -6,7 +6,7 @@ taken in blocks of about a megabyte, so memory does not follow the size of an Ar
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -106,3 +106,46 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> TextBlock:
     begin, end = np.flatnonzero(starts), np.flatnonzero(stops)
     row = np.searchsorted(offsets, begin, "right") - 1
     return TextBlock(data, offsets, begin, end, row)
+
+
+class WordCodes:
+    """Token ids of texts, put together from those of their words.
+
+    ``code`` gives the ids of some words as little-endian 32-bit numbers. Words are separated by
+    single blanks; up to ``kept`` of them are remembered for the next texts.
+    """
+
+    def __init__(self, code: Callable[[list[str]], list[bytes]], kept: int = 400_000):
+        self.code, self.kept = code, kept
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, words: list[str]) -> None:
+        new = [word for word in words if word not in self.known]
+        self.known.update(zip(new, self.code(new)))
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in one array, and where those of each begin, with the end of the last."""
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        if len(self.known) > self.kept:
+            self.known.clear()
+        unique = words.dictionary.to_pylist()
+        self.learn(unique)
+        coded = pa.array(map(self.known.__getitem__, unique), pa.large_binary(), size=len(unique)).take(words.indices)
+        _, where, data = coded.buffers()
+        ends = np.frombuffer(where, np.int64)[:len(coded) + 1] // 4 if len(coded) else np.zeros(1, np.int64)
+        lengths = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+        starts = ends[np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])]
+        return np.frombuffer(data, "<i4")[:starts[-1]] if data else np.zeros(0, "<i4"), starts
+
+
+def text_slices(texts: pa.Array, size: int = 8 * BLOCK_BYTES) -> Iterator[pa.Array]:
+    """The rows of a string column in order, up to ``size`` bytes at a time or one longer row; null counts as empty."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield texts.slice(first, last - first)
+        first = last

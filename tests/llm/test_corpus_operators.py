@@ -6,6 +6,7 @@ import json
 import os
 import random
 import re
+import struct
 import zlib
 from collections import Counter
 
@@ -162,7 +163,7 @@ def test_packing_holds_every_token(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [*ODD_TEXTS, "Don't! A.B,c É,,, 12 <|endoftext|>", *(prose(k, 300) for k in range(20))]
+    texts = [*ODD_TEXTS, "Don't! A.B,c É,,, 12 <|endoftext|>", "ALİ. क्या, ड़! i̇.", *(prose(k, 300) for k in range(20))]
     rows = pack_documents(documents(spark, texts), path, capacity=512).toPandas()
     tokenizer = Tokenizer.from_file(path)
     for k, text in enumerate(texts):
@@ -179,15 +180,39 @@ def test_pieces_agree_with_sentencepiece(spark):
     assert all(r["parity"] and r["round_trip"] for r in rows)
 
 
-def test_pieces_may_reach_over_blanks(tmp_path):
-    from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
+def model_bytes(pieces, kind):
+    """A small model file: 1 is unigram and 2 is BPE; blanks and characters are kept as they are."""
+    def part(number, data):
+        return bytes([number << 3 | 2, len(data)]) + data
 
-    SentencePieceTrainer.train(sentence_iterator=iter(["ab cd ab cd"] * 50), model_prefix=str(tmp_path / "m"), vocab_size=14,
-                               model_type="bpe", split_by_whitespace=False, normalization_rule_name="identity",
-                               remove_extra_whitespaces=False, hard_vocab_limit=False)
-    path = str(tmp_path / "m.model")
-    (ids, parity), = PieceCodec(path, 1).encode(["ab cd ab cd"])
-    assert parity and np.frombuffer(ids, "<i4").tolist() == SentencePieceProcessor(model_file=path).encode("ab cd ab cd")
+    listed = [part(1, part(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([3 << 3, sort])) for text, score, sort in pieces]
+    return b"".join(listed) + part(2, bytes([3 << 3, kind])) + part(3, part(1, b"identity") + bytes([3 << 3, 1, 4 << 3, 0]))
+
+
+@pytest.mark.parametrize("extra", [[], [("<b>", 0.0, 4)], [("▁ab▁cd", -1.0, 1), ("ab▁cd", -2.0, 1)]])
+@pytest.mark.parametrize("kind", [1, 2])
+def test_pieces_of_random_texts_are_those_of_sentencepiece(tmp_path, kind, extra):
+    from sentencepiece import SentencePieceProcessor
+
+    letters = ["▁", *"abcd</s>unk"]
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *extra, ("ab", -3.0, 1), ("cd", -4.0, 1), ("▁ab", -5.0, 1),
+              *((x, -9.0 - k, 1) for k, x in enumerate(dict.fromkeys(letters)))]
+    path = tmp_path / "small.model"
+    path.write_bytes(model_bytes(pieces, kind))
+    pick = random.Random(5)
+    texts = ["".join(pick.choices(["ab", "cd", " ", "▁", "</s>", "<unk>", "<b>", "İ", "a"], k=pick.randint(0, 9))) for _ in range(500)]
+    ids, parity = PieceCodec(str(path), 1).encode(pa.array(texts, pa.large_string()))
+    assert ids.to_pylist() == SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert all(same for same, text in zip(parity.to_pylist(), texts) if "<" not in text)
+
+
+def test_pieces_of_given_model_with_blank_marks():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pick, codec = random.Random(6), PieceCodec(path, 1)
+    texts = ["".join(pick.choices(["▁", " 1", " ", "the ", "İ.", "</s>", "<0x0A>", "\n", "🎉"], k=pick.randint(0, 9))) for _ in range(500)]
+    ids, parity = codec.encode(pa.array(texts, pa.large_string()))
+    assert ids.to_pylist() == codec.own.encode(texts) and all(parity.to_pylist())
+    assert codec.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
 
 
 def test_page_text_leaves_furniture_out(spark):
