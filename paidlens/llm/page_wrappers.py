@@ -16,6 +16,7 @@ import html
 import json
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -33,7 +34,7 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math
                  r"""|<(/?)([a-z][a-z0-9-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.DOTALL | re.IGNORECASE)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
-INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike "
+INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: What an opening tag closes if it is still open: elements whose end tag may be left out.
@@ -48,8 +49,13 @@ FURNITURE_WORDS = set(
     "signup skip social sponsor sponsored subscribe toolbar widget".split())
 
 #: Words that may stand beside those in a name of page furniture.
-PLAIN_WORDS = set("area bar block bottom box button container content form group inner item items left links list main "
-                  "outer posts right section site top wrap wrapper".split())
+PLAIN_WORDS = set("all area article bar block blog bottom box button container content entry form group inner item items latest "
+                  "left links list main outer post posts reader readers recent right section site thread top user users visitor "
+                  "wrap wrapper".split())
+#: Deeper elements belong to the one at this depth, unless they are page furniture.
+DEEPEST = 150
+#: The most elements that repeat as one group.
+LONGEST_GROUP = 50
 
 
 @dataclass(slots=True)
@@ -91,25 +97,37 @@ def is_furniture(name: str) -> bool:
 def parse_page(page: str) -> Element:
     """The page's elements with their blocks of text, numbered in page order."""
     top = Element("page")
-    stack, text, count = [top], [], 0
+    stack, text, count = [("", top)], [], 0
+    is_open: Counter[str] = Counter()
 
     def end_block() -> None:
         nonlocal count
         block = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if block:
-            stack[-1].blocks.append((count, block))
+            stack[-1][1].blocks.append((count, block))
             count += 1
 
     def close(tags: set[str], within: set[str] = frozenset()) -> None:
+        if not any(is_open[tag] for tag in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
-            tag = stack[depth].name.split(" ", 1)[0]
+            tag = stack[depth][0]
             if tag in tags:
+                is_open.subtract(tag for tag, _ in stack[depth:])
                 del stack[depth:]
                 return
             if tag in within:
                 return
 
+    def enter(tag: str, name: str) -> None:
+        parent = stack[-1][1]
+        if len(stack) <= DEEPEST or is_furniture(name) and not is_furniture(parent.name):
+            parent.parts.append(Element(name))
+            parent = parent.parts[-1]
+        stack.append((tag, parent))
+        is_open[tag] += 1
+
     at = 0
     for m in TAG.finditer(page):
         text.append(page[at:m.start()])
@@ -117,7 +135,7 @@ def parse_page(page: str) -> Element:
         if not tag:
             continue
         name = element_name(tag, m[4]) if " " in m[4] and not m[2] else tag
-        if tag in INLINE and (m[2] or not is_furniture(name)) and not any(x.name.split(" ", 1)[0] == tag for x in stack[1:]):
+        if tag in INLINE and (m[2] or tag in VOID or not is_furniture(name)) and not is_open[tag]:
             continue
         end_block()
         if m[2]:
@@ -127,8 +145,7 @@ def parse_page(page: str) -> Element:
                 close({"p"}, {"div", "article", "section", "td", "li", "blockquote"})
             close(CLOSES.get(tag, set()), {"ul", "ol", "dl", "table"})
             if tag not in VOID and not m[4].endswith("/"):
-                stack[-1].parts.append(Element(name))
-                stack.append(stack[-1].parts[-1])
+                enter(tag, name)
     text.append(page[at:])
     end_block()
     return top
@@ -187,7 +204,7 @@ def fold(element: Element) -> Element:
     for part in element.parts:
         out.append(fold(part))
         size = 1
-        while 2 * size <= len(out):
+        while size <= LONGEST_GROUP and 2 * size <= len(out):
             if out[-1].name == out[-1 - size].name and all(a.name == b.name for a, b in zip(out[-2 * size:-size], out[-size:])):
                 for a, b in zip(out[-2 * size:-size], out[-size:]):
                     absorb(a, b, False)
@@ -223,16 +240,14 @@ def marked_elements(x: Element, anywhere: bool = False) -> Iterator[Element]:
             yield from marked_elements(part, anywhere)
 
 
-def marked_text(page: Element) -> Element | None:
-    """The article or main element with the most text of a page, if one has any."""
-    top = max(marked_elements(page), key=weight, default=None)
-    if top is None or not weight(top):  # what encloses most of the page's text isn't furniture, whatever its name
-        top = max(marked_elements(page, True), key=weight, default=None)
-        if top is None or weight(top) <= 0.5 * sum(x.letters for x in walk(page)):
-            return None
-    while (inner := max((y for x in top.parts for y in marked_elements(x)), key=weight, default=None)) and weight(inner) > 0.5 * weight(top):
-        top = inner
-    return top
+def marked_text(page: Element) -> list[Element]:
+    """The outermost article and main elements of a page that hold text."""
+    found = [x for x in marked_elements(page) if weight(x)]
+    if not found:  # what encloses most of the page's text isn't furniture, whatever its name
+        found = [x for x in marked_elements(page, True) if weight(x)]
+        if 2 * sum(map(weight, found)) <= sum(x.letters for x in walk(page)):
+            return []
+    return found
 
 
 def largest_text(page: Element) -> Element:
@@ -277,14 +292,14 @@ def read_wrapper(text: str) -> tuple[Element, set[int]]:
 def main_text(page: str | None, wrapper_text: str | None) -> str:
     """The blocks of a page's main text, one a line.
 
-    They are all those of the page's own article or main element. A page without one has its text where
+    They are all those of the page's own article and main elements. A page without one has its text where
     its host's wrapper has it or, if nothing is there, in its own largest element.
     """
     if not page:
         return ""
     top = structure(page)
     if marked := marked_text(top):
-        return "\n".join(text for _, text in sorted(block for x in inside(marked) for block in x.blocks))
+        return "\n".join(text for _, text in sorted(block for y in marked for x in inside(y) for block in x.blocks))
     wrapper, main = read_wrapper(wrapper_text or json.dumps(top.plain()))
     blocks: list[tuple[int, str]] = []
 
@@ -360,14 +375,14 @@ def extract_main_text(pages: DataFrame, *, url: str = "url", page: str = "html",
     ``broadcast_bytes`` they are broadcast, beyond that they are joined by a shuffle.
     """
     checkpoint_root(pages.sparkSession)
-    hosted = pages.withColumn("page_host", host_of(url))
-    wrappers = infer_wrappers(hosted, "page_host", page).checkpoint()
+    wrappers = infer_wrappers(pages.select(host_of(url).alias("host"), F.col(page).alias("html")), "host", "html").checkpoint()
     size = wrappers.agg(F.sum(F.length("wrapper"))).first()[0] or 0
 
     @arrow_udf("string")
     def extract(texts: pa.Array, models: pa.Array) -> pa.Array:
         return pa.array((main_text(text.as_py(), model.as_py()) for text, model in zip(texts, models)), pa.string())
 
-    wrappers = wrappers.withColumnsRenamed({"host": "page_host", "wrapper": "page_wrapper"})
-    joined = hosted.join(F.broadcast(wrappers) if size <= broadcast_bytes else wrappers, "page_host", "left")
-    return joined.withColumn(to, extract(page, "page_wrapper")).drop("page_host", "page_wrapper")
+    rows = pages.select(F.struct("*").alias("row"), host_of(url).alias("host"), F.col(page).alias("html"))
+    joined = rows.join(F.broadcast(wrappers) if size <= broadcast_bytes else wrappers, "host", "left")
+    kept = [F.col("row")[name].alias(name) for name in pages.columns if name != to]
+    return joined.select(*kept, extract("html", "wrapper").alias(to))

@@ -259,6 +259,26 @@ def test_page_text_inside_elements_named_like_furniture(around):
     assert main_text(page, None) == "A story of some length"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<main><h1>Title</h1><p>Lead</p><article><p>A much longer story</p></article></main>", "Title\nLead\nA much longer story"),
+    ("<article><p>Long first story</p></article><article><p>Second</p></article>", "Long first story\nSecond"),
+    ("<article><p>Look at <img src=a.png> this cat</p></article>", "Look at this cat"),
+    *((f"<article><p>Story</p><div class={name}><p>Liked it</p></div></article>", "Story")
+      for name in ("user-comments", "post-comments", "reader-comments", "comments-list")),
+    ("<article>" + "<div>" * 10_000 + "deep<nav><b>menu</b><div>more</div></nav>" + "</div>" * 10_000 + "<p>after</p></article>", "deep\nafter"),
+    ("<div>" * 10_000 + "deep", "deep")])  # pages made up for the test
+def test_page_text_of_single_pages(page, text):
+    assert main_text(page, None) == text
+    wrapper = merge_wrappers([json.dumps(structure(page).plain())] * 2)
+    assert main_text(page, wrapper) == text
+
+
+def test_page_text_keeps_other_columns(spark):
+    pages = spark.createDataFrame([("http://a.example/", "<p>Some text</p>", "x", "y", "z")], "url string, html string, page_host string, host string, wrapper string")
+    assert extract_main_text(pages).first().asDict() == {
+        "url": "http://a.example/", "html": "<p>Some text</p>", "page_host": "x", "host": "y", "wrapper": "z", "text": "Some text"}
+
+
 def test_url_rules_take_the_longest(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow"), ("", "/", "block")],
                                   "host string, path string, verdict string")
