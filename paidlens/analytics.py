@@ -19,7 +19,7 @@ from paidlens.functions.classify import device_bucket, engine_from_visit, event_
 from paidlens.functions.parsing import digits_to_long
 from paidlens.operators.filters import filter_paid_search
 from paidlens.operators.restatement import ltv_model_rows
-from paidlens.plans import attribution, facts, feeds
+from paidlens.plans import attribution, coverage, facts, feeds, journeys
 from paidlens.sources.tables import Tables
 from paidlens.warehouse import Warehouse
 
@@ -550,3 +550,23 @@ def summary_v2_conservation(spark: SparkSession, tables_dir: str,
     return both.select("measure", "input_total", "summary_total",
                        (F.coalesce("summary_total", F.lit(0.0))
                         - F.coalesce("input_total", F.lit(0.0))).alias("difference"))
+
+
+# Channel journeys and export coverage -------------------------------------------
+
+
+def conversion_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel sequences that lead to a first payment: users, days it took and 12-month value."""
+    t = _t(spark, tables_dir)
+    return journeys.conversion_paths(t.journey_touches, t.user_profiles, t.user_ltv)
+
+
+def removal_effect_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paying users credited to channels by how many would be lost without each."""
+    t = _t(spark, tables_dir)
+    return journeys.removal_effect_attribution(t.journey_touches, t.user_profiles)
+
+
+def export_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date ranges that an account's exports never delivered."""
+    return coverage.export_gaps(_t(spark, tables_dir).perf_report)
