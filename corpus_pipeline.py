@@ -18,11 +18,12 @@ from paidlens.llm.packing import pack_documents
 from paidlens.llm.queries import LANGUAGES, tokenizer_file
 from paidlens.llm.repetition import drop_repetitive
 from paidlens.llm.rows import drop_rows, with_row_key
-from paidlens.session import checkpoint_root
+from paidlens.session import checkpoint_root, limit_text_batches
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents whose language can't be told or isn't one of those wanted."""
+    limit_text_batches(spark)
     profiles = train_profiles(docs, "text", "lang", LANGUAGES)
     verdicts = identify_languages(with_row_key(docs), profiles, LANGUAGES, key=["doc_id", "row_text"],
                                   declared="lang", host=F.col("source"))
@@ -31,16 +32,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_acceptable(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that are too short or repeat themselves too much."""
+    limit_text_batches(spark)
     return drop_repetitive(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the least id of each class of near-duplicates."""
+    limit_text_batches(spark)
     return drop_rows(docs, near_duplicate_classes(docs).where(~F.col("kept")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Places the tokens of all documents in sequences of 4,096."""
+    limit_text_batches(spark)
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 

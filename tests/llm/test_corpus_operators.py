@@ -339,3 +339,15 @@ def test_pipeline_keeps_one_of_each(spark, tables):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     packed = corpus_pipeline.run(spark, folder)
     assert 0 < packed.select("doc_id").distinct().count() <= spark.read.parquet(f"{folder}/documents.parquet").count()
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    import corpus_pipeline
+
+    @F.arrow_udf("long")
+    def batch_rows(texts: pa.Array) -> pa.Array:
+        return pa.array([len(texts)] * len(texts), pa.int64())
+
+    docs = spark.range(0, 4000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"))
+    corpus_pipeline.keep_acceptable(spark, docs, "")
+    assert docs.select(batch_rows("text").alias("n")).agg(F.max("n")).first()[0] < 1000
