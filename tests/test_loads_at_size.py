@@ -75,3 +75,12 @@ def test_versions_are_listed_once_and_others_seen(spark, tmp_path, monkeypatch):
     first.replace(spark.createDataFrame([(None, 4)], schema), [None])
     assert second.version().number == 3 and second.changed_days(second.version(1)) == ["2024-01-02", None]
     assert sorted(row["n"] for row in second.read().collect()) == [1, 2, 4]
+
+
+def test_spend_is_sorted_once_to_be_restated_and_stored(spark, report, rates, tmp_path):
+    found = facts.restated_by_day(feeds.spend_rows(report).drop("report"))
+    by_day = found.sortWithinPartitions("day")  # as a table with a folder per day is written
+    assert shuffles(by_day) == shuffles(found) == [1, 0]
+    facts.merge_spend_batch(spark, f"{tmp_path}/fact", feeds.spend_rows(report), rates)
+    assert canonical(map(tuple, facts.read_spend_fact(spark, f"{tmp_path}/fact").collect())) == canonical(
+        map(tuple, facts.load_adgroup_performance(report, rates).collect()))
