@@ -61,3 +61,18 @@ def test_stacked_and_preamble_files_become_spend_rows(spark, tmp_path):
     (tmp_path / "g.csv").write_text(as_csv([(*google[2][:7], "ten", *google[2][8:])]))
     with pytest.raises(Exception, match="non-numeric impressions"):
         jobs.ingest_exports(spark, files, str(tmp_path)).count()
+
+
+def test_files_in_folders_of_their_name_are_read_without_a_list(spark, tmp_path, monkeypatch):
+    # made-up lines; names that look like numbers or need escapes in a folder's name stay as they are
+    rows = {"007": [("2024", 'two\nlines', "a"), ("x", None, "")], "a=b: c.csv": [(NAMES[n], "y", str(n)) for n in range(9)]}
+    lines = [(name, n, as_csv([row])[:-1]) for name, found in rows.items() for n, row in enumerate(found)]
+    (spark.createDataFrame(lines, "file_name string, n int, value string").repartition("file_name").sortWithinPartitions("file_name", "n")
+     .drop("n").write.partitionBy("file_name").text(f"{tmp_path}/exports"))
+    files = spark.createDataFrame([(name, "kind", PULLED) for name in rows], "file_name string, report string, pulled_at timestamp_ntz")
+    monkeypatch.setattr(type(files), "toLocalIterator", lambda *_: pytest.fail("names were listed one by one"))
+    found = read_exports(spark, files, f"{tmp_path}/exports", ["a", "b", "c"], in_folders=True)
+    plan = found.where("a is not null and b = 'y'")._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_csv" not in "".join(line for line in plan.splitlines() if "Filter" in line)
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[:2]) == [
+        (name, n, "kind", PULLED, *row) for name, found in rows.items() for n, row in enumerate(found, 1)]
